@@ -31,12 +31,12 @@ def month_start(c: Column) -> Column:
 def plain_number(text: Column) -> Column:
     """Parse trimmed text as a double when it is a plain decimal number, else NULL."""
     t = F.trim(text)
-    return F.when(t.rlike(PLAIN_NUMBER), F.try_cast(t, "double"))
+    return F.when(t.rlike(PLAIN_NUMBER), t.try_cast("double"))
 
 
 def strict_date(text: Column) -> Column:
     """Parse YYYY-MM-DD text as a date; NULL when it is not a real calendar date."""
-    return F.when(text.rlike(ISO_DATE), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def pct_change(x: Column, base: Column) -> Column:
@@ -67,4 +67,4 @@ def round_half_up(x: Column, scale: int = 2) -> Column:
 def to_decimal_18(x: Column) -> Column:
     """DECIMAL(38,18) storage form of a double; NaN, infinity or overflow give NULL."""
     finite = F.when(~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))), x)
-    return F.try_cast(finite, "decimal(38,18)")
+    return finite.try_cast("decimal(38,18)")
