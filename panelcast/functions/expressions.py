@@ -68,3 +68,24 @@ def to_decimal_18(x: Column) -> Column:
     """DECIMAL(38,18) storage form of a double; NaN, infinity or overflow give NULL."""
     finite = F.when(~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))), x)
     return finite.try_cast("decimal(38,18)")
+
+
+def latest_row_order(*leading: str) -> Column:
+    """Ordering for "the latest row wins" among observations of one key.
+
+    Rows compare by the ``leading`` columns (a date, ``created_at``); rows
+    equal there prefer a non-NULL value, then the greater value, so the
+    choice never depends on row order.
+    """
+    return F.struct(*[F.col(c) for c in leading], F.col("value").isNotNull(), F.col("value"))
+
+
+def prefer_latest(order: list[str], rest: list[str]) -> Column:
+    """Ordering that picks one row per key: greatest ``order`` columns first.
+
+    Rows equal in ``order`` are told apart by the remaining columns, each
+    preferring non-NULL and then the greater value, so duplicates that
+    disagree resolve the same way on every run.
+    """
+    tail = [x for c in rest for x in (F.col(c).isNotNull(), F.col(c))]
+    return F.struct(*[F.col(c) for c in order], *tail)

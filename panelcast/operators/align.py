@@ -28,19 +28,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast import schemas
-from panelcast.functions.expressions import month_start
+from panelcast.functions.expressions import latest_row_order, month_start
 
 
 def monthly_last(obs: DataFrame) -> DataFrame:
     """One row per (panel, series_id, month) with the value of the month's latest date.
 
-    Ties on a date go to the row with the latest ``created_at``; the value is
-    kept even when it is NULL.  ``max_by`` is a declarative aggregate with a
+    Ties on a date go to the row with the latest ``created_at`` (then a
+    non-NULL value, then the greater one); the value is kept even when it is
+    NULL.  ``max_by`` is a declarative aggregate with a
     partial phase, so copies and daily rows collapse before the shuffle.
     """
     return (
         obs.groupBy("panel", "series_id", month_start(F.col("date")).alias("month"))
-        .agg(F.max_by("value", F.struct("date", "created_at")).alias("value"))
+        .agg(F.max_by("value", latest_row_order("date", "created_at")).alias("value"))
     )
 
 

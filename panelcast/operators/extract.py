@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast import schemas
+from panelcast.functions.expressions import latest_row_order
 
 
 def filter_series(obs: DataFrame, ids: list[str] | None = None) -> DataFrame:
@@ -42,7 +43,7 @@ def latest_per_key(obs: DataFrame) -> DataFrame:
     """One row per (panel, series_id, date): the one with the latest ``created_at``."""
     return (
         obs.groupBy("panel", "series_id", "date")
-        .agg(F.max_by("value", "created_at").alias("value"))
+        .agg(F.max_by("value", latest_row_order("created_at")).alias("value"))
     )
 
 

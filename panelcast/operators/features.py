@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast import schemas
-from panelcast.functions.expressions import pct_change, regime_flag, to_decimal_18
+from panelcast.functions.expressions import pct_change, prefer_latest, regime_flag, to_decimal_18
 from panelcast.operators.align import monthly_wide
 
 # Series the features read; the calendar still spans every series.
@@ -82,11 +82,15 @@ def encode_features(features: DataFrame) -> DataFrame:
 
 
 def latest_stored(stored: DataFrame) -> DataFrame:
-    """Stored feature rows with exact repeats once and, per (panel, month), the latest update."""
+    """Stored feature rows with exact repeats once and, per (panel, month), the latest update.
+
+    Rows that tie on both timestamps are resolved by their values (see
+    ``prefer_latest``) so the pick is the same on every run.
+    """
     cols = schemas.FEATURE_COLUMNS + ["created_at", "updated_at"]
     return (
         stored.groupBy("panel", "month")
-        .agg(F.max_by(F.struct(*cols), F.struct("updated_at", "created_at")).alias("r"))
+        .agg(F.max_by(F.struct(*cols), prefer_latest(["updated_at", "created_at"], schemas.FEATURE_COLUMNS)).alias("r"))
         .select("panel", "month", *[F.col(f"r.{c}").alias(c) for c in cols])
     )
 

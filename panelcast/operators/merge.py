@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast import schemas
+from panelcast.functions.expressions import latest_row_order, prefer_latest
 
 
 class DuplicateKeyError(ValueError):
@@ -33,12 +34,13 @@ def assert_unique(batch: DataFrame, key: list[str]) -> None:
         raise DuplicateKeyError(f"batch repeats key {dict(zip(key, dup[0][:len(key)]))}")
 
 
-def latest_by_key(stored: DataFrame, key: list[str], order: list[str]) -> DataFrame:
+def latest_by_key(stored: DataFrame, key: list[str], order: list[str] | "F.Column") -> DataFrame:
     """One stored row per key: the one greatest in ``order`` (copies count once)."""
     rest = [c for c in stored.columns if c not in key]
+    rank = order if not isinstance(order, list) else prefer_latest(order, [c for c in rest if c not in order])
     return (
         stored.groupBy(*key)
-        .agg(F.max_by(F.struct(*rest), F.struct(*order)).alias("_r"))
+        .agg(F.max_by(F.struct(*rest), rank).alias("_r"))
         .select(*key, *[F.col(f"_r.{c}").alias(c) for c in rest])
     )
 
@@ -73,7 +75,7 @@ FEATURE_KEY = ["panel", "month"]
 
 def merge_observations(stored: DataFrame, batch: DataFrame, run_ts: "F.Column") -> DataFrame:
     """Observations with the batch values applied; stored NaN is NULL, latest created_at wins."""
-    current = latest_by_key(stored, OBSERVATION_KEY, ["created_at"])
+    current = latest_by_key(stored, OBSERVATION_KEY, latest_row_order("created_at"))
     return merge(current, batch, OBSERVATION_KEY, ["value"], run_ts).select(*schemas.OBSERVATIONS.fieldNames())
 
 

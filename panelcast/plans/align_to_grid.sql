@@ -6,7 +6,7 @@ WITH obs AS (
 ranked AS (
   SELECT panel, series_id, date_trunc('month', date)::DATE AS month, value,
          row_number() OVER (PARTITION BY panel, series_id, date_trunc('month', date)
-                            ORDER BY date DESC, created_at DESC) AS rn
+                            ORDER BY date DESC, created_at DESC, value IS NULL, value DESC) AS rn
   FROM obs
 ),
 monthly AS (SELECT panel, series_id, month, value FROM ranked WHERE rn = 1),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.operators import align
 from panelcast.operators import var as v
+from panelcast.session import reliable_checkpoint
 from panelcast.sources.store import new_job_dir
 from panelcast.sources.warehouse import Warehouse
 
@@ -50,7 +51,7 @@ def var_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 def var_research_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit every panel once, store coefficient, model and correlation tables, return the forecasts."""
     out = out_dir or new_job_dir(spark, "var")
-    results = _results(spark, tables_dir).checkpoint(eager=True)
+    results = reliable_checkpoint(_results(spark, tables_dir))
     v.var_coefficient_stats(results).write.mode("overwrite").parquet(f"{out}/var_coefficients.parquet")
     v.var_model_stats(results).write.mode("overwrite").parquet(f"{out}/var_models.parquet")
     v.var_residual_correlation(results).write.mode("overwrite").parquet(f"{out}/var_residual_correlations.parquet")

@@ -5,7 +5,7 @@ WITH obs AS (
 ),
 latest AS (
   SELECT panel, series_id, date, value FROM (
-    SELECT *, row_number() OVER (PARTITION BY panel, series_id, date ORDER BY created_at DESC) AS rn
+    SELECT *, row_number() OVER (PARTITION BY panel, series_id, date ORDER BY created_at DESC, value IS NULL, value DESC) AS rn
     FROM obs WHERE series_id IN ('DGS10', 'DGS2', 'FEDFUNDS', 'CPIAUCSL', 'UNRATE', 'GDPC1')) WHERE rn = 1
 ),
 piv AS (

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.plans.upserts import RunTs, upsert
+from panelcast.session import reliable_checkpoint
 from panelcast.sources import payloads as pl
 
 
@@ -49,7 +50,7 @@ def sync_series(spark: SparkSession, payloads: DataFrame, store: str, quarantine
                 run_ts: RunTs = None, base_catalog: DataFrame | None = None,
                 base_observations: DataFrame | None = None) -> DataFrame:
     """Validate, quarantine, upsert catalog then observations, and report per series."""
-    validated = pl.validate(payloads).checkpoint(eager=True)
+    validated = reliable_checkpoint(pl.validate(payloads))
     (pl.quarantined_responses(payloads, validated)
        .write.mode("overwrite").parquet(quarantine_path))
     upsert(spark, store, "series_catalog", catalog_batch(validated), run_ts, base=base_catalog)

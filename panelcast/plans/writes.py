@@ -17,6 +17,7 @@ from panelcast.operators import features as feat
 from panelcast.plans import sync as sy
 from panelcast.plans import upserts as up
 from panelcast.plans import views
+from panelcast.session import reliable_checkpoint
 from panelcast.sources import payloads as pl
 from panelcast.sources.store import new_job_dir
 from panelcast.sources.tables import read_table
@@ -79,7 +80,7 @@ def refresh_features_incremental(spark: SparkSession, tables_dir: str, run_ts: u
 def payload_quarantine(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Series whose landed responses cannot be applied, with the failing responses set aside."""
     payloads = Warehouse(tables_dir).read(spark, "api_payloads")
-    validated = pl.validate(payloads).checkpoint(eager=True)
+    validated = reliable_checkpoint(pl.validate(payloads))
     folder = f"{_store(spark, store, 'quarantine')}/quarantine.parquet"
     pl.quarantined_responses(payloads, validated, include_applied=True).write.mode("overwrite").parquet(folder)
     return pl.payload_quarantine(validated)
