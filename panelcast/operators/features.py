@@ -29,22 +29,27 @@ def _yoy(c: str, w: Window) -> "F.Column":
     return pct_change(F.col(c), F.lag(c, 12).over(w))
 
 
-def feature_columns(wide: DataFrame) -> list:
-    """The eight feature expressions over a wide panel (windowed by panel)."""
-    w = Window.partitionBy("panel").orderBy("month")
-    inflation = _yoy("cpiaucsl", w)
+def feature_exprs(year_ago) -> list:
+    """The eight feature expressions; ``year_ago(c)`` is column c twelve months earlier."""
+    inflation = pct_change(F.col("cpiaucsl"), year_ago("cpiaucsl"))
     return [
         inflation.alias("inflation_yoy"),
-        _yoy("cpilfesl", w).alias("core_inflation_yoy"),
+        pct_change(F.col("cpilfesl"), year_ago("cpilfesl")).alias("core_inflation_yoy"),
         (F.col("dgs10") - F.col("dgs2")).alias("spread_10y_2y"),
         (F.col("dgs10") - F.col("tb3ms")).alias("spread_10y_3m"),
         (F.col("dgs10") - inflation).alias("real_10y_rate"),
         (F.col("fedfunds") - inflation).alias("real_fedfunds_rate"),
-        _yoy("indpro", w).alias("industrial_production_yoy"),
+        pct_change(F.col("indpro"), year_ago("indpro")).alias("industrial_production_yoy"),
         regime_flag(F.col("usrec")).alias("recession_regime"),
     ]
 
 
+def feature_columns(wide: DataFrame) -> list:
+    """The eight features over a dense wide panel, the year-ago value by a 12-row lag per panel."""
+    w = Window.partitionBy("panel").orderBy("month")
+    return feature_exprs(lambda c: F.lag(c, 12).over(w))
+
+
 def features_from_wide(wide: DataFrame) -> DataFrame:
     return wide.select("panel", "month", *feature_columns(wide))
 

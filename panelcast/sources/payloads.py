@@ -72,8 +72,8 @@ def used_responses(payloads: DataFrame) -> DataFrame:
     )
 
 
-def _checked(used: DataFrame) -> DataFrame:
-    """Decode the applied responses and add their per-response checks."""
+def checked_responses(used: DataFrame) -> DataFrame:
+    """Decode applied responses and add their per-response checks (no shuffle)."""
     j = parse_body(F.col("body"))
     obs = j["observations"]
     dates = F.transform(obs, lambda x: x["date"])
@@ -87,14 +87,11 @@ def _checked(used: DataFrame) -> DataFrame:
     )
 
 
-def validate(payloads: DataFrame) -> DataFrame:
-    """One row per requested (panel, series_id) with its applied responses and ``reason``.
+_checked = checked_responses
 
-    ``reason`` is NULL when both responses can be applied; ``apply`` tells
-    whether the sync applies the series (true for ``id_mismatch``).
-    """
-    requested = payloads.select("panel", "series_id").distinct()
-    checked = _checked(used_responses(payloads))
+
+def validate_checked(requested: DataFrame, checked: DataFrame) -> DataFrame:
+    """Validation of every requested (panel, series_id) from its checked applied responses."""
     meta = checked.where(F.col("endpoint") == METADATA).select(
         "panel", "series_id", F.col("response_id").alias("meta_response_id"),
         F.col("fetched_at").alias("meta_fetched_at"),
@@ -115,6 +112,16 @@ def validate(payloads: DataFrame) -> DataFrame:
         "apply", F.col("reason").isNull() | (F.col("reason") == "id_mismatch"))
 
 
+def validate(payloads: DataFrame) -> DataFrame:
+    """One row per requested (panel, series_id) with its applied responses and ``reason``.
+
+    ``reason`` is NULL when both responses can be applied; ``apply`` tells
+    whether the sync applies the series (true for ``id_mismatch``).
+    """
+    requested = payloads.select("panel", "series_id").distinct()
+    return validate_checked(requested, checked_responses(used_responses(payloads)))
+
+
 def payload_quarantine(validated: DataFrame) -> DataFrame:
     """Requested series that fail validation, with the first reason that applies."""
     return validated.where(F.col("reason").isNotNull()).select("panel", "series_id", "reason")

@@ -21,6 +21,13 @@ BUCKET_KEYS = {
     "macro_observations": ["panel", "series_id"],
     "series_catalog": ["panel", "series_id"],
     "feature_store": ["panel"],
+    "monthly_features": ["panel"],
+    "panel_bounds": ["panel"],
+    "requests": ["panel", "series_id"],
+    "responses": ["panel", "series_id"],
+    "quarantine": ["panel", "series_id"],
+    "base_catalog": ["panel", "series_id"],
+    "base_observations": ["panel", "series_id"],
 }
 DEFAULT_BUCKETS = 64
 
