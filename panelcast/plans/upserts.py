@@ -46,7 +46,7 @@ def _stored_buckets(spark: SparkSession, path: str, table: str, only: list[int])
             return spark.createDataFrame([], schema)
         raise
     cols = [F.col(f.name).cast(f.dataType) for f in schema.fields]
-    return raw.where(F.col("bucket").isin(only)).select(*cols)
+    return raw.where(F.col("bucket").isin(only) & F.col("panel").isNotNull()).select(*cols)
 
 
 def upsert(spark: SparkSession, store: str, table: str, batch: DataFrame, run_ts: RunTs = None,

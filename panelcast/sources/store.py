@@ -26,11 +26,24 @@ def touched_buckets(batch: DataFrame, table: str, n_buckets: int = DEFAULT_BUCKE
 
 
 def write_bucketed(df: DataFrame, path: str, table: str, key: list[str],
-                   n_buckets: int = DEFAULT_BUCKETS, only: list[int] | None = None) -> None:
-    """Overwrite the buckets of ``df`` at ``path`` (all of them, or those in ``only``)."""
+                   n_buckets: int = DEFAULT_BUCKETS, only: list[int] | None = None,
+                   keep_empty: bool = False) -> None:
+    """Overwrite the buckets of ``df`` at ``path`` (all of them, or those in ``only``).
+
+    Dynamic overwrite replaces only partitions that receive rows.  When a
+    rewrite can leave a bucket of ``only`` without rows (a row moved or was
+    withdrawn), ``keep_empty`` adds one marker row per rewritten bucket, with
+    every column NULL, so the bucket is still replaced; readers skip rows
+    without a panel.
+    """
     out = df.withColumn("bucket", bucket_of(BUCKET_KEYS[table], n_buckets))
     if only is not None:
         out = out.where(F.col("bucket").isin(only))
+        if keep_empty and only:
+            spark = df.sparkSession
+            marks = spark.createDataFrame([(b,) for b in only], "bucket int")
+            nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields]
+            out = out.unionByName(marks.select(*nulls, "bucket"))
     (out.repartition("bucket").sortWithinPartitions("bucket", *key)
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket").parquet(path))

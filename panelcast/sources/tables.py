@@ -31,8 +31,10 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | str) -> Da
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return empty(spark, schema)
         raise
-    # Partition columns of a stored layout are not part of the table.
-    return df.select(*[F.col(f.name) for f in schema.fields])
+    # Partition columns of a stored layout are not part of the table, and rows
+    # without a panel are bucket markers of the store writer, not data.
+    df = df.select(*[F.col(f.name) for f in schema.fields])
+    return df.where(F.col("panel").isNotNull()) if "panel" in schema.fieldNames() else df
 
 
 def scan_observations(spark: SparkSession, path: str) -> DataFrame:

@@ -116,17 +116,18 @@ def apply_batch(batch: DataFrame, store: str, run_ts: str | dt.datetime,
         bucket_of(["panel", "series_id"], n_buckets).isin(catalog_buckets))
     base_catalog = _state(spark, wh, "base_catalog", schemas.CATALOG.simpleString(), catalog_buckets)
     write_bucketed(mg.merge_catalog(base_catalog, catalog_rows, ts), wh.path("series_catalog"), "series_catalog",
-                   mg.CATALOG_KEY, n_buckets, only=catalog_buckets)
+                   mg.CATALOG_KEY, n_buckets, only=catalog_buckets, keep_empty=True)
 
     obs_rows = batch_sync.observation_batch(
         every.where(bucket_of(["panel", "series_id"], n_buckets).isin(series_buckets)))
     base_obs = _state(spark, wh, "base_observations", schemas.OBSERVATIONS.simpleString(), series_buckets)
     write_bucketed(mg.merge_observations(base_obs, obs_rows, ts), wh.path("macro_observations"),
-                   "macro_observations", mg.OBSERVATION_KEY, n_buckets, only=series_buckets)
+                   "macro_observations", mg.OBSERVATION_KEY, n_buckets, only=series_buckets, keep_empty=True)
 
     failing = every.where(~F.col("apply")).select("panel", "series_id", "reason")
     quarantined = _state(spark, wh, "responses", None, series_buckets).join(failing, ["panel", "series_id"])
-    write_bucketed(quarantined, wh.path("quarantine"), "quarantine", RESPONSE_KEY, n_buckets, only=series_buckets)
+    write_bucketed(quarantined, wh.path("quarantine"), "quarantine", RESPONSE_KEY, n_buckets, only=series_buckets,
+                   keep_empty=True)
 
 
 def start(spark: SparkSession, source_dir: str, store: str, checkpoint: str,
