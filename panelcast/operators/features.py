@@ -124,6 +124,25 @@ def filter_incremental(features: DataFrame, latest: DataFrame, full_refresh: boo
     )
 
 
+def incremental_inputs(obs: DataFrame, latest: DataFrame) -> DataFrame:
+    """Observations an incremental refresh needs: from 24 months before each panel's latest month.
+
+    Written months start twelve months before the latest stored month L, and
+    their year-over-year change reaches twelve months further back, so rows
+    before L - 24 months cannot change a written value.  A panel never stored
+    keeps its whole history.  Months of the shortened calendar that precede
+    the first row of a panel hold no values in the full calendar either, so
+    the features of the written months are the same as over all rows.
+    """
+    cols = obs.columns
+    return (
+        obs.join(latest.select("panel", "latest_month"), "panel", "left")
+        .where(F.col("latest_month").isNull()
+               | (F.col("date") >= F.add_months("latest_month", -24)))
+        .select(*cols)
+    )
+
+
 def _differs(a: "F.Column", b: "F.Column", rel: float) -> "F.Column":
     both_null = a.isNull() & b.isNull()
     one_null = a.isNull() != b.isNull()

@@ -45,4 +45,5 @@ def lag_columns(wide: DataFrame, columns: list[str], lags: int,
     """Add ``{c}_l{i}`` for i = 1..lags, lagging by row within each panel."""
     w = Window.partitionBy(*(by or ["panel"])).orderBy(order)
     extra = [F.lag(c, i).over(w).alias(f"{c}_l{i}") for i in range(1, lags + 1) for c in columns]
+    # Every lag shares one window, so Spark sorts each panel once.
     return wide.select("*", *extra)

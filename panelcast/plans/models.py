@@ -24,6 +24,11 @@ def var_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _inputs(spark, tables_dir)
 
 
+def lag_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The VAR input with twelve row lags of every variable, per panel."""
+    return v.lag_matrix(_inputs(spark, tables_dir))
+
+
 def var_select_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     return v.var_select_order(_results(spark, tables_dir))
 

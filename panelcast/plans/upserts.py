@@ -96,9 +96,11 @@ def refresh_features(spark: SparkSession, obs: DataFrame, store: str, run_ts: Ru
     their stored values until a full refresh.
     """
     stored = base if base is not None else read_table(spark, Warehouse(store).path("feature_store"), "feature_store")
-    computed = feat.macro_features(obs)
-    if not full_refresh:
-        computed = feat.filter_incremental(computed, feat.latest_feature_month(stored))
+    if full_refresh:
+        computed = feat.macro_features(obs)
+    else:
+        latest = feat.latest_feature_month(stored)
+        computed = feat.filter_incremental(feat.macro_features(feat.incremental_inputs(obs, latest)), latest)
     table = upsert(spark, store, "feature_store", computed, run_ts, base=base)
     log.info("upserted feature rows: %d", upserted_rows(table, run_ts))
     return table
