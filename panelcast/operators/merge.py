@@ -27,11 +27,18 @@ def run_timestamp(run_ts: str | dt.datetime | None) -> "F.Column":
     return F.current_timestamp() if run_ts is None else F.lit(run_ts).cast("timestamp")
 
 
-def assert_unique(batch: DataFrame, key: list[str]) -> None:
-    """Raise when a key repeats in the batch; runs one aggregation and fetches at most one row."""
-    dup = batch.groupBy(*key).count().where(F.col("count") > 1).limit(1).collect()
-    if dup:
-        raise DuplicateKeyError(f"batch repeats key {dict(zip(key, dup[0][:len(key)]))}")
+def assert_unique(batch: DataFrame, key: list[str]) -> int:
+    """Raise when a key repeats in the batch; return the number of keys.
+
+    One aggregation job answers both questions, and only two numbers reach
+    the driver.
+    """
+    stats = batch.groupBy(*key).count().agg(
+        F.count(F.lit(1)).alias("keys"), F.max("count").alias("most")).collect()[0]
+    if stats["most"] is not None and stats["most"] > 1:
+        example = batch.groupBy(*key).count().where(F.col("count") > 1).limit(1).collect()[0]
+        raise DuplicateKeyError(f"batch repeats key {dict(zip(key, example[:len(key)]))}")
+    return stats["keys"]
 
 
 def latest_by_key(stored: DataFrame, key: list[str], order: list[str] | "F.Column") -> DataFrame:

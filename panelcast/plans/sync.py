@@ -41,7 +41,8 @@ def sync_report(validated: DataFrame) -> DataFrame:
     """One row per requested series: observations in the applied response and the status."""
     return validated.select(
         "panel", "series_id",
-        F.coalesce(F.size("observations"), F.lit(0)).cast("bigint").alias("rows_fetched"),
+        F.when(F.col("observations").isNull(), F.lit(0)).otherwise(F.size("observations"))
+        .cast("bigint").alias("rows_fetched"),
         F.when(F.col("apply"), F.lit("ok")).otherwise(F.col("reason")).alias("status"),
     )
 

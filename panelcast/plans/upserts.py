@@ -59,8 +59,7 @@ def upsert(spark: SparkSession, store: str, table: str, batch: DataFrame, run_ts
     key, merge_fn = _TABLES[table]
     path = Warehouse(store).path(table)
     ts = mg.run_timestamp(run_ts)
-    mg.assert_unique(batch, key)
-    if not batch.limit(1).collect():
+    if mg.assert_unique(batch, key) == 0:
         if base is not None and not _exists(spark, path):
             return mg.latest_by_key(base, key, ["updated_at", "created_at"] if table == "feature_store"
                                     else ["created_at"]).select(*schemas.TABLE_SCHEMAS[table].fieldNames())

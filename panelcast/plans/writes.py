@@ -24,7 +24,7 @@ from panelcast.sources.tables import read_table
 from panelcast.sources.warehouse import Warehouse
 
 # Fixed default run time of the writing jobs (the day after the data ends).
-DEFAULT_RUN_TS = "2026-12-01 00:00:00"
+DEFAULT_RUN_TS = "2026-12-01T00:00:00Z"
 # First month of the feature batch merged by ``upsert_features``.
 FEATURE_BATCH_START = "2025-01-01"
 
@@ -47,7 +47,7 @@ def upsert_observations(spark: SparkSession, tables_dir: str, run_ts: up.RunTs =
                         store: str | None = None) -> DataFrame:
     """Merge the parsed observations of every applicable series into the observation table."""
     wh = Warehouse(tables_dir)
-    validated = pl.validate(wh.read(spark, "api_payloads"))
+    validated = reliable_checkpoint(pl.validate(wh.read(spark, "api_payloads")))
     return up.upsert(spark, _store(spark, store, "upsert_observations"), "macro_observations",
                      sy.observation_batch(validated), run_ts, base=wh.observations(spark))
 

@@ -83,7 +83,8 @@ def checked_responses(used: DataFrame) -> DataFrame:
         F.get(j["seriess"], 0).alias("item"),
         obs.alias("observations"),
         F.coalesce(~F.forall(obs, lambda x: strict_date(x["date"]).isNotNull()), F.lit(False)).alias("bad_date"),
-        F.coalesce(F.size(F.array_distinct(dates)) < F.size(dates), F.lit(False)).alias("duplicate_date"),
+        F.coalesce(obs.isNotNull() & (F.size(F.array_distinct(dates)) < F.size(dates)),
+                   F.lit(False)).alias("duplicate_date"),
     )
 
 

@@ -131,7 +131,7 @@ def apply_batch(batch: DataFrame, store: str, run_ts: str | dt.datetime,
 
 
 def start(spark: SparkSession, source_dir: str, store: str, checkpoint: str,
-          run_ts: str | dt.datetime = "2026-12-01 00:00:00",
+          run_ts: str | dt.datetime = "2026-12-01T00:00:00Z",
           max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Start the sync over Parquet files of landed responses arriving in ``source_dir``."""
     reader = spark.readStream.schema(schemas.PAYLOADS)
