@@ -8,8 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and
 # partition counts from runtime sizes, UTC keeps dates stable, and ANSI
-# mode (on by default) turns silent overflow into errors.
+# mode (on by default) turns silent overflow into errors.  Broadcasts are
+# chosen only by adaptive execution, from the measured size of a finished
+# shuffle (at most 32 MB), never from file-size estimates; a larger side
+# stays a sort-merge join.
 BASE_CONF = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
