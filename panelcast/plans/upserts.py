@@ -60,7 +60,7 @@ def upsert(spark: SparkSession, store: str, table: str, batch: DataFrame, run_ts
     path = Warehouse(store).path(table)
     ts = mg.run_timestamp(run_ts)
     if mg.assert_unique(batch, key) == 0:
-        if base is not None and not _exists(spark, path):
+        if base is not None and not table_exists(spark, path):
             return mg.latest_by_key(base, key, ["updated_at", "created_at"] if table == "feature_store"
                                     else ["created_at"]).select(*schemas.TABLE_SCHEMAS[table].fieldNames())
         return read_table(spark, path, table)
@@ -73,7 +73,8 @@ def upsert(spark: SparkSession, store: str, table: str, batch: DataFrame, run_ts
     return read_table(spark, path, table)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table can be read at ``path``."""
     try:
         spark.read.parquet(path).schema
         return True

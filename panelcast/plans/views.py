@@ -8,7 +8,6 @@ DataFrame; nothing runs until the caller acts on it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panelcast import schemas
 from panelcast.operators import align, extract, features, transforms
@@ -120,10 +119,6 @@ def macro_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.macro_features(_obs(spark, tables_dir))
 
 
-def _feature_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return align.monthly_wide(_obs(spark, tables_dir), features.FEATURE_INPUTS)
-
-
 def yield_spreads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.yield_spreads(align.monthly_wide(_obs(spark, tables_dir), ["DGS10", "DGS2", "TB3MS"]))
 

@@ -100,7 +100,7 @@ def publish_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create the feature table if absent and register the long, wide and feature views."""
     wh = Warehouse(tables_dir)
     path = wh.path("feature_store")
-    if not up._exists(spark, path):
+    if not up.table_exists(spark, path):
         spark.createDataFrame([], schemas.FEATURES).write.mode("ignore").parquet(path)
     obs = wh.observations(spark)
     registered = {
