@@ -29,6 +29,7 @@ from panelcast.functions.expressions import latest_row_order, month_start, nan_t
 from panelcast.operators import align
 from panelcast.operators.features import FEATURE_INPUTS, feature_exprs
 from panelcast.operators.merge import latest_by_key, merge
+from panelcast.session import reliable_checkpoint
 from panelcast.sources.store import write_bucketed
 from panelcast.sources.tables import read_table
 from panelcast.sources.warehouse import DEFAULT_BUCKETS, Warehouse, bucket_of
@@ -52,10 +53,6 @@ def _read(spark: SparkSession, path: str, schema: str, buckets: list[int] | None
     return df.select(*names)
 
 
-def _buckets(df: DataFrame, keys: list[str], n_buckets: int) -> list[int]:
-    return sorted(r[0] for r in df.select(bucket_of(keys, n_buckets).alias("b")).distinct().collect())
-
-
 def features_for_months(obs: DataFrame, months: DataFrame) -> DataFrame:
     """Features of the listed (panel, month) pairs, read from one-row-per-key observations.
 
@@ -80,26 +77,40 @@ def _months_between(bounds: DataFrame, lo: str, hi: str) -> DataFrame:
         "panel", F.explode(F.sequence(F.col(lo), F.col(hi), F.expr("INTERVAL 1 MONTH"))).alias("month"))
 
 
+def _bucket_sets(batch: DataFrame, n_buckets: int) -> tuple[list[int], list[int], list[int]]:
+    """Buckets a batch touches: observation keys, panels, and the panels' feature-input series.
+
+    One aggregation job; each set holds at most ``n_buckets`` integers.
+    """
+    series = F.array(*[F.lit(x) for x in FEATURE_INPUTS])
+    inputs = F.transform(series, lambda s: F.pmod(F.xxhash64(F.col("panel"), s), F.lit(n_buckets)).cast("int"))
+    row = batch.agg(
+        F.collect_set(bucket_of(["panel", "series_id"], n_buckets)).alias("obs"),
+        F.collect_set(bucket_of(["panel"], n_buckets)).alias("panels"),
+        F.array_distinct(F.flatten(F.collect_set(inputs))).alias("inputs"),
+    ).collect()[0]
+    return sorted(row["obs"]), sorted(row["panels"]), sorted(row["inputs"])
+
+
 def apply_batch(batch: DataFrame, store: str, n_buckets: int = DEFAULT_BUCKETS) -> None:
     """Apply one micro-batch of observations to the store's three tables."""
     spark = batch.sparkSession
     wh = Warehouse(store)
     batch = batch.select("panel", "series_id", "date", nan_to_null(F.col("value")).alias("value"), "created_at")
-    batch = latest_by_key(batch, OBS_KEY, latest_row_order("created_at"))
-    if not batch.limit(1).collect():
+    batch = reliable_checkpoint(latest_by_key(batch, OBS_KEY, latest_row_order("created_at")))
+    only, panels, inputs = _bucket_sets(batch, n_buckets)
+    if not only:
         return
 
     obs_path = wh.path("macro_observations")
-    only = _buckets(batch, ["panel", "series_id"], n_buckets)
     stored = _read(spark, obs_path, schemas.OBSERVATIONS.simpleString(), only)
     merged = latest_by_key(stored.unionByName(batch), OBS_KEY, latest_row_order("created_at"))
     write_bucketed(merged, obs_path, "macro_observations", OBS_KEY, n_buckets, only=only)
 
     bounds_path = wh.path("panel_bounds")
-    panels = _buckets(batch.select("panel").distinct(), ["panel"], n_buckets)
     old = _read(spark, bounds_path, BOUNDS_SCHEMA, panels)
-    new = old.unionByName(align.month_bounds(batch)).groupBy("panel").agg(
-        F.min("min_month").alias("min_month"), F.max("max_month").alias("max_month"))
+    new = reliable_checkpoint(old.unionByName(align.month_bounds(batch)).groupBy("panel").agg(
+        F.min("min_month").alias("min_month"), F.max("max_month").alias("max_month")))
     both = new.join(old.select("panel", F.col("min_month").alias("old_min"), F.col("max_month").alias("old_max")),
                     "panel", "left")
     added = _months_between(
@@ -111,10 +122,8 @@ def apply_batch(batch: DataFrame, store: str, n_buckets: int = DEFAULT_BUCKETS)
     touched = batch.select("panel", month_start(F.col("date")).alias("month"))
     touched = touched.unionByName(touched.select("panel", F.add_months("month", 12).alias("month")))
     in_calendar = touched.join(new, "panel").where(F.col("month").between(F.col("min_month"), F.col("max_month")))
-    months = in_calendar.select("panel", "month").unionByName(added).distinct()
+    months = reliable_checkpoint(in_calendar.select("panel", "month").unionByName(added).distinct())
 
-    series = F.explode(F.array(*[F.lit(x) for x in FEATURE_INPUTS])).alias("series_id")
-    inputs = _buckets(batch.select("panel").distinct().select("panel", series), ["panel", "series_id"], n_buckets)
     state = _read(spark, obs_path, schemas.OBSERVATIONS.simpleString(), inputs)
     fresh = features_for_months(state, months)
     feat_path = wh.path("monthly_features")
