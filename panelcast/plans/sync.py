@@ -19,19 +19,27 @@ from panelcast.session import reliable_checkpoint
 from panelcast.sources import payloads as pl
 
 
-def catalog_batch(validated: DataFrame) -> DataFrame:
-    """Catalog rows keyed by the id the response gives, one per key.
+def one_per_catalog_id(rows: DataFrame, fetched: str | None = None) -> DataFrame:
+    """Catalog rows keyed by the id the response gives, one per (panel, id).
 
     Should two requests of a panel return the same id, the one whose request
-    matches the id exactly wins, then the later fetch.
+    matches the id exactly wins, then the later fetch, then the smaller
+    requested id.  The window holds the rows of one id, at most the number of
+    requests that returned it.
     """
-    rows = pl.metadata_rows(validated.where(F.col("apply")), extra=["meta_fetched_at"])
-    w = Window.partitionBy("panel", "catalog_id").orderBy(
-        (F.col("series_id") == F.col("catalog_id")).desc(), F.col("meta_fetched_at").desc(), F.col("series_id"))
+    order = [(F.col("series_id") == F.col("catalog_id")).desc()]
+    order += [F.col(fetched).desc()] if fetched else []
+    w = Window.partitionBy("panel", "catalog_id").orderBy(*order, F.col("series_id"))
     return (rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
             .select("panel", F.col("catalog_id").alias("series_id"), "title", "frequency", "units", "source"))
 
 
+def catalog_batch(validated: DataFrame) -> DataFrame:
+    """Catalog rows of the applied series, one per catalog id."""
+    rows = pl.metadata_rows(validated.where(F.col("apply")), extra=["meta_fetched_at"])
+    return one_per_catalog_id(rows, "meta_fetched_at")
+
+
 def observation_batch(validated: DataFrame) -> DataFrame:
     """Observation rows of the applied series, keyed by the requested id."""
     return pl.observation_rows(validated.where(F.col("apply")))

@@ -37,8 +37,7 @@ def upsert_series(spark: SparkSession, tables_dir: str, run_ts: up.RunTs = DEFAU
                   store: str | None = None) -> DataFrame:
     """Merge the parsed metadata of the landed responses into the catalog."""
     wh = Warehouse(tables_dir)
-    batch = pl.parse_series_metadata(wh.read(spark, "api_payloads")).select(
-        "panel", F.col("catalog_id").alias("series_id"), "title", "frequency", "units", "source")
+    batch = sy.one_per_catalog_id(pl.parse_series_metadata(wh.read(spark, "api_payloads")))
     return up.upsert(spark, _store(spark, store, "upsert_series"), "series_catalog", batch, run_ts,
                      base=wh.read(spark, "series_catalog"))
 
