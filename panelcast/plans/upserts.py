@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from panelcast import schemas
 from panelcast.operators import features as feat
 from panelcast.operators import merge as mg
-from panelcast.sources.store import touched_buckets, write_bucketed
+from panelcast.sources.store import read_buckets, touched_buckets, write_bucketed
 from panelcast.sources.tables import read_table
 from panelcast.sources.warehouse import DEFAULT_BUCKETS, Warehouse
 
@@ -36,19 +36,6 @@ _TABLES = {
 }
 
 
-def _stored_buckets(spark: SparkSession, path: str, table: str, only: list[int]) -> DataFrame:
-    """Rows of the touched buckets only; the filter on the partition column prunes folders."""
-    schema = schemas.TABLE_SCHEMAS[table]
-    try:
-        raw = spark.read.parquet(path)
-    except Exception as err:  # a table not written yet reads as empty
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
-    cols = [F.col(f.name).cast(f.dataType) for f in schema.fields]
-    return raw.where(F.col("bucket").isin(only) & F.col("panel").isNotNull()).select(*cols)
-
-
 def upsert(spark: SparkSession, store: str, table: str, batch: DataFrame, run_ts: RunTs = None,
            base: DataFrame | None = None, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Merge ``batch`` into ``table`` of ``store`` and return the table after the write.
@@ -68,18 +55,14 @@ def upsert(spark: SparkSession, store: str, table: str, batch: DataFrame, run_ts
         write_bucketed(merge_fn(base, batch, ts), path, table, key, n_buckets)
     else:
         only = touched_buckets(batch, table, n_buckets)
-        stored = _stored_buckets(spark, path, table, only)
+        stored = read_buckets(spark, path, schemas.TABLE_SCHEMAS[table], only)
         write_bucketed(merge_fn(stored, batch, ts), path, table, key, n_buckets, only=only)
     return read_table(spark, path, table)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a Parquet table can be read at ``path``."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+    return read_buckets(spark, path) is not None
 
 
 def upserted_rows(table: DataFrame, run_ts: RunTs) -> int:

@@ -14,8 +14,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from panelcast.session import checkpoint_root
+from panelcast.sources.tables import is_missing_path
 from panelcast.sources.warehouse import BUCKET_KEYS, DEFAULT_BUCKETS, bucket_of
 
 
@@ -52,3 +55,27 @@ def write_bucketed(df: DataFrame, path: str, table: str, key: list[str],
 def new_job_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job's output under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/panelcast/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def read_buckets(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
+                 buckets: list[int] | None = None) -> DataFrame | None:
+    """Rows of a bucketed table, all of them or only ``buckets`` (pruned by folder).
+
+    Bucket marker rows are skipped.  A table not written yet reads as an
+    empty frame of ``schema``, or as None when no schema is given.
+    """
+    if isinstance(schema, str):
+        schema = spark.createDataFrame([], schema).schema
+    try:
+        df = spark.read.parquet(path)
+    except AnalysisException as err:
+        if is_missing_path(err):
+            return None if schema is None else spark.createDataFrame([], schema)
+        raise
+    if buckets is not None:
+        df = df.where(F.col("bucket").isin(buckets))
+    if "panel" in df.columns:
+        df = df.where(F.col("panel").isNotNull())
+    if schema is None:
+        return df.drop("bucket")
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])

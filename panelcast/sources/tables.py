@@ -17,6 +17,11 @@ from panelcast import schemas
 from panelcast.functions.expressions import nan_to_null
 
 
+def is_missing_path(err: AnalysisException) -> bool:
+    """Whether a read failed only because nothing was written at the path yet."""
+    return "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err)
+
+
 def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
@@ -28,7 +33,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | str) -> Da
     try:
         df = spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+        if is_missing_path(err):
             return empty(spark, schema)
         raise
     # Partition columns of a stored layout are not part of the table, and rows

@@ -30,7 +30,7 @@ from panelcast.operators import align
 from panelcast.operators.features import FEATURE_INPUTS, feature_exprs
 from panelcast.operators.merge import latest_by_key, merge
 from panelcast.session import reliable_checkpoint
-from panelcast.sources.store import write_bucketed
+from panelcast.sources.store import read_buckets, write_bucketed
 from panelcast.sources.tables import read_table
 from panelcast.sources.warehouse import DEFAULT_BUCKETS, Warehouse, bucket_of
 
@@ -40,19 +40,6 @@ FEATURES_SCHEMA = ("panel string, month date, " + ", ".join(
     f"{c} {'int' if c == 'recession_regime' else 'double'}" for c in schemas.FEATURE_COLUMNS))
 
 
-def _read(spark: SparkSession, path: str, schema: str, buckets: list[int] | None = None) -> DataFrame:
-    try:
-        df = spark.read.parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
-    if buckets is not None:
-        df = df.where(F.col("bucket").isin(buckets))
-    names = [f.name for f in spark.createDataFrame([], schema).schema.fields]
-    return df.select(*names)
-
-
 def features_for_months(obs: DataFrame, months: DataFrame) -> DataFrame:
     """Features of the listed (panel, month) pairs, read from one-row-per-key observations.
 
@@ -103,12 +90,12 @@ def apply_batch(batch: DataFrame, store: str, n_buckets: int = DEFAULT_BUCKETS)
         return
 
     obs_path = wh.path("macro_observations")
-    stored = _read(spark, obs_path, schemas.OBSERVATIONS.simpleString(), only)
+    stored = read_buckets(spark, obs_path, schemas.OBSERVATIONS, only)
     merged = latest_by_key(stored.unionByName(batch), OBS_KEY, latest_row_order("created_at"))
     write_bucketed(merged, obs_path, "macro_observations", OBS_KEY, n_buckets, only=only)
 
     bounds_path = wh.path("panel_bounds")
-    old = _read(spark, bounds_path, BOUNDS_SCHEMA, panels)
+    old = read_buckets(spark, bounds_path, BOUNDS_SCHEMA, panels)
     new = reliable_checkpoint(old.unionByName(align.month_bounds(batch)).groupBy("panel").agg(
         F.min("min_month").alias("min_month"), F.max("max_month").alias("max_month")))
     both = new.join(old.select("panel", F.col("min_month").alias("old_min"), F.col("max_month").alias("old_max")),
@@ -124,10 +111,10 @@ def apply_batch(batch: DataFrame, store: str, n_buckets: int = DEFAULT_BUCKETS)
     in_calendar = touched.join(new, "panel").where(F.col("month").between(F.col("min_month"), F.col("max_month")))
     months = reliable_checkpoint(in_calendar.select("panel", "month").unionByName(added).distinct())
 
-    state = _read(spark, obs_path, schemas.OBSERVATIONS.simpleString(), inputs)
+    state = read_buckets(spark, obs_path, schemas.OBSERVATIONS, inputs)
     fresh = features_for_months(state, months)
     feat_path = wh.path("monthly_features")
-    stored_features = _read(spark, feat_path, FEATURES_SCHEMA, panels)
+    stored_features = read_buckets(spark, feat_path, FEATURES_SCHEMA, panels)
     out = merge(stored_features, fresh, ["panel", "month"], schemas.FEATURE_COLUMNS, F.lit(None))
     write_bucketed(out, feat_path, "monthly_features", ["panel", "month"], n_buckets, only=panels)
     write_bucketed(new, bounds_path, "panel_bounds", ["panel"], n_buckets, only=panels)
@@ -148,7 +135,7 @@ def start(spark: SparkSession, source_dir: str, store: str, checkpoint: str,
 
 def maintained_features(spark: SparkSession, store: str) -> DataFrame:
     """The feature table the stream maintains."""
-    return _read(spark, Warehouse(store).path("monthly_features"), FEATURES_SCHEMA)
+    return read_buckets(spark, Warehouse(store).path("monthly_features"), FEATURES_SCHEMA)
 
 
 def read_state(spark: SparkSession, store: str) -> DataFrame:

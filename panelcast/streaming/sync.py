@@ -31,25 +31,13 @@ from panelcast import schemas
 from panelcast.operators import merge as mg
 from panelcast.plans import sync as batch_sync
 from panelcast.sources import payloads as pl
-from panelcast.sources.store import write_bucketed
+from panelcast.sources.store import read_buckets, write_bucketed
 from panelcast.sources.tables import read_table
 from panelcast.sources.warehouse import DEFAULT_BUCKETS, Warehouse, bucket_of
 
 RESPONSE_KEY = ["panel", "series_id", "endpoint"]
 
 
-def _read(spark: SparkSession, path: str, buckets: list[int] | None = None, schema=None) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], schema) if schema is not None else None
-        raise
-    if buckets is not None:
-        df = df.where(F.col("bucket").isin(buckets))
-    return df.drop("bucket")
-
-
 def _buckets(df: DataFrame, keys: list[str], n_buckets: int) -> list[int]:
     return sorted(r[0] for r in df.select(bucket_of(keys, n_buckets).alias("b")).distinct().collect())
 
@@ -58,7 +46,7 @@ def prepare(spark: SparkSession, store: str, base_catalog: DataFrame, base_obser
             n_buckets: int = DEFAULT_BUCKETS) -> None:
     """Write the starting tables once: as the base and as the first state of the synced tables."""
     wh = Warehouse(store)
-    if _read(spark, wh.path("base_catalog")) is not None:
+    if read_buckets(spark, wh.path("base_catalog")) is not None:
         return
     catalog = mg.latest_by_key(base_catalog.select(*schemas.CATALOG.fieldNames()), mg.CATALOG_KEY, ["created_at"])
     obs = base_observations.select(*schemas.OBSERVATIONS.fieldNames()).withColumn(
@@ -72,7 +60,7 @@ def prepare(spark: SparkSession, store: str, base_catalog: DataFrame, base_obser
 
 
 def _state(spark, wh: Warehouse, name: str, schema: str | None = None, buckets=None) -> DataFrame | None:
-    return _read(spark, wh.path(name), buckets, schema)
+    return read_buckets(spark, wh.path(name), schema, buckets)
 
 
 def apply_batch(batch: DataFrame, store: str, run_ts: str | dt.datetime,
@@ -114,13 +102,13 @@ def apply_batch(batch: DataFrame, store: str, run_ts: str | dt.datetime,
     every = pl.validate_checked(_state(spark, wh, "requests"), _state(spark, wh, "responses").drop("body"))
     catalog_rows = batch_sync.catalog_batch(every).where(
         bucket_of(["panel", "series_id"], n_buckets).isin(catalog_buckets))
-    base_catalog = _state(spark, wh, "base_catalog", schemas.CATALOG.simpleString(), catalog_buckets)
+    base_catalog = _state(spark, wh, "base_catalog", schemas.CATALOG, catalog_buckets)
     write_bucketed(mg.merge_catalog(base_catalog, catalog_rows, ts), wh.path("series_catalog"), "series_catalog",
                    mg.CATALOG_KEY, n_buckets, only=catalog_buckets, keep_empty=True)
 
     obs_rows = batch_sync.observation_batch(
         every.where(bucket_of(["panel", "series_id"], n_buckets).isin(series_buckets)))
-    base_obs = _state(spark, wh, "base_observations", schemas.OBSERVATIONS.simpleString(), series_buckets)
+    base_obs = _state(spark, wh, "base_observations", schemas.OBSERVATIONS, series_buckets)
     write_bucketed(mg.merge_observations(base_obs, obs_rows, ts), wh.path("macro_observations"),
                    "macro_observations", mg.OBSERVATION_KEY, n_buckets, only=series_buckets, keep_empty=True)
 
