@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from panelcast import schemas
 from panelcast.functions.expressions import pct_change, prefer_latest, regime_flag, to_decimal_18
+from panelcast.functions.joins import broadcast_if_small
 from panelcast.operators.align import monthly_wide
 
 # Series the features read; the calendar still spans every series.
@@ -136,7 +137,7 @@ def incremental_inputs(obs: DataFrame, latest: DataFrame) -> DataFrame:
     """
     cols = obs.columns
     return (
-        obs.join(latest.select("panel", "latest_month"), "panel", "left")
+        obs.join(broadcast_if_small(latest.select("panel", "latest_month")), "panel", "left")
         .where(F.col("latest_month").isNull()
                | (F.col("date") >= F.add_months("latest_month", -24)))
         .select(*cols)

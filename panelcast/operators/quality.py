@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.functions.joins import broadcast_if_small
+
 # Keys, required columns and character limits of the stored tables.
 TABLE_RULES = {
     "series_catalog": {
@@ -33,8 +35,14 @@ TABLE_RULES = {
 
 
 def orphan_observations(obs: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Observation rows whose (panel, series_id) has no catalog row (exact ids)."""
-    return obs.join(catalog.select("panel", "series_id"), ["panel", "series_id"], "left_anti")
+    """Observation rows whose (panel, series_id) has no catalog row (exact ids).
+
+    The catalog keys (one row per series) are broadcast when their count is
+    small, so the observations are filtered where they are read, without a
+    shuffle.
+    """
+    keys = broadcast_if_small(catalog.select("panel", "series_id").distinct())
+    return obs.join(keys, ["panel", "series_id"], "left_anti")
 
 
 def _rule_counts(name: str, df: DataFrame, rules: dict) -> DataFrame:

@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelcast import schemas
 from panelcast.functions.expressions import latest_row_order, month_start, nan_to_null
+from panelcast.functions.joins import broadcast_if_small
 from panelcast.operators import align
 from panelcast.operators.features import FEATURE_INPUTS, feature_exprs
 from panelcast.operators.merge import latest_by_key, merge
@@ -50,7 +51,7 @@ def features_for_months(obs: DataFrame, months: DataFrame) -> DataFrame:
     need = months.select("panel", "month").unionByName(
         months.select("panel", F.add_months("month", -12).alias("month"))).distinct()
     rows = obs.where(F.col("series_id").isin(FEATURE_INPUTS)).withColumn("month", month_start(F.col("date")))
-    rows = rows.join(need, ["panel", "month"], "left_semi").drop("month")
+    rows = rows.join(broadcast_if_small(need), ["panel", "month"], "left_semi").drop("month")
     wide = align.pivot_wide(align.monthly_last(rows), FEATURE_INPUTS)
     inputs = [c.lower() for c in FEATURE_INPUTS]
     ago = wide.select("panel", F.add_months("month", 12).alias("month"),
@@ -108,7 +109,7 @@ def apply_batch(batch: DataFrame, store: str, n_buckets: int = DEFAULT_BUCKETS)
         "lo", "max_month"))
     touched = batch.select("panel", month_start(F.col("date")).alias("month"))
     touched = touched.unionByName(touched.select("panel", F.add_months("month", 12).alias("month")))
-    in_calendar = touched.join(new, "panel").where(F.col("month").between(F.col("min_month"), F.col("max_month")))
+    in_calendar = touched.join(broadcast_if_small(new), "panel").where(F.col("month").between(F.col("min_month"), F.col("max_month")))
     months = reliable_checkpoint(in_calendar.select("panel", "month").unionByName(added).distinct())
 
     state = read_buckets(spark, obs_path, schemas.OBSERVATIONS, inputs)
