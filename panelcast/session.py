@@ -57,14 +57,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+def reliable_checkpoint(df: DataFrame, name: str = "frame") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
-    A lost executor then recomputes from the checkpoint files, not from the
-    start of the plan.
+    The plan runs a single time, later readers share the files, and a lost
+    executor recomputes from them rather than from the start of the plan.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    import uuid
+
+    path = f"{checkpoint_root(df.sparkSession)}/materialized/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 _SHIPPED: set[str] = set()
