@@ -56,7 +56,7 @@ def var_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 def var_research_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit every panel once, store coefficient, model and correlation tables, return the forecasts."""
     out = out_dir or new_job_dir(spark, "var")
-    results = reliable_checkpoint(_results(spark, tables_dir))
+    results = reliable_checkpoint(_results(spark, tables_dir), "var_results")
     v.var_coefficient_stats(results).write.mode("overwrite").parquet(f"{out}/var_coefficients.parquet")
     v.var_model_stats(results).write.mode("overwrite").parquet(f"{out}/var_models.parquet")
     v.var_residual_correlation(results).write.mode("overwrite").parquet(f"{out}/var_residual_correlations.parquet")

@@ -59,7 +59,7 @@ def sync_series(spark: SparkSession, payloads: DataFrame, store: str, quarantine
                 run_ts: RunTs = None, base_catalog: DataFrame | None = None,
                 base_observations: DataFrame | None = None) -> DataFrame:
     """Validate, quarantine, upsert catalog then observations, and report per series."""
-    validated = reliable_checkpoint(pl.validate(payloads))
+    validated = reliable_checkpoint(pl.validate(payloads), "validated_responses")
     (pl.quarantined_responses(payloads, validated)
        .write.mode("overwrite").parquet(quarantine_path))
     upsert(spark, store, "series_catalog", catalog_batch(validated), run_ts, base=base_catalog)

@@ -48,8 +48,8 @@ def upsert(spark: SparkSession, store: str, table: str, batch: DataFrame, run_ts
     ts = mg.run_timestamp(run_ts)
     if mg.assert_unique(batch, key) == 0:
         if base is not None and not table_exists(spark, path):
-            return mg.latest_by_key(base, key, ["updated_at", "created_at"] if table == "feature_store"
-                                    else ["created_at"]).select(*schemas.TABLE_SCHEMAS[table].fieldNames())
+            # Nothing to write: the merge of an empty batch is the stored table itself.
+            return merge_fn(base, batch, ts)
         return read_table(spark, path, table)
     if base is not None:
         write_bucketed(merge_fn(base, batch, ts), path, table, key, n_buckets)

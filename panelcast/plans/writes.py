@@ -46,7 +46,7 @@ def upsert_observations(spark: SparkSession, tables_dir: str, run_ts: up.RunTs =
                         store: str | None = None) -> DataFrame:
     """Merge the parsed observations of every applicable series into the observation table."""
     wh = Warehouse(tables_dir)
-    validated = reliable_checkpoint(pl.validate(wh.read(spark, "api_payloads")))
+    validated = reliable_checkpoint(pl.validate(wh.read(spark, "api_payloads")), "validated_responses")
     return up.upsert(spark, _store(spark, store, "upsert_observations"), "macro_observations",
                      sy.observation_batch(validated), run_ts, base=wh.observations(spark))
 
@@ -79,7 +79,7 @@ def refresh_features_incremental(spark: SparkSession, tables_dir: str, run_ts: u
 def payload_quarantine(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Series whose landed responses cannot be applied, with the failing responses set aside."""
     payloads = Warehouse(tables_dir).read(spark, "api_payloads")
-    validated = reliable_checkpoint(pl.validate(payloads))
+    validated = reliable_checkpoint(pl.validate(payloads), "validated_responses")
     folder = f"{_store(spark, store, 'quarantine')}/quarantine.parquet"
     pl.quarantined_responses(payloads, validated, include_applied=True).write.mode("overwrite").parquet(folder)
     return pl.payload_quarantine(validated)

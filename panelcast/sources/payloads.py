@@ -34,7 +34,6 @@ METADATA = "series"
 OBSERVATIONS = "series/observations"
 CORRUPT = "_corrupt"
 _BODY_WITH_CORRUPT = T.StructType(schemas.PAYLOAD_BODY.fields + [T.StructField(CORRUPT, T.StringType())])
-REASONS = ["http_error", "bad_json", "no_metadata", "bad_date", "duplicate_date", "id_mismatch"]
 
 
 def parse_body(body: Column) -> Column:
@@ -88,8 +87,6 @@ def checked_responses(used: DataFrame) -> DataFrame:
     )
 
 
-_checked = checked_responses
-
 
 def validate_checked(requested: DataFrame, checked: DataFrame) -> DataFrame:
     """Validation of every requested (panel, series_id) from its checked applied responses."""
@@ -157,7 +154,7 @@ def metadata_rows(checked_meta: DataFrame, extra: list[str] | None = None) -> Da
 
 def parse_series_metadata(payloads: DataFrame) -> DataFrame:
     """One catalog row per (panel, requested series) with a usable metadata response."""
-    checked = _checked(used_responses(payloads.where(F.col("endpoint") == METADATA)))
+    checked = checked_responses(used_responses(payloads.where(F.col("endpoint") == METADATA)))
     return metadata_rows(checked.where(~F.col("bad_json")))
 
 
@@ -170,5 +167,5 @@ def observation_rows(checked_obs: DataFrame) -> DataFrame:
 
 def parse_observations(payloads: DataFrame) -> DataFrame:
     """Observation rows of every applied response whose JSON and dates are sound."""
-    checked = _checked(used_responses(payloads.where(F.col("endpoint") == OBSERVATIONS)))
+    checked = checked_responses(used_responses(payloads.where(F.col("endpoint") == OBSERVATIONS)))
     return observation_rows(checked.where(~F.col("bad_json") & ~F.col("bad_date")))

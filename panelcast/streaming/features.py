@@ -85,7 +85,7 @@ def apply_batch(batch: DataFrame, store: str, n_buckets: int = DEFAULT_BUCKETS)
     spark = batch.sparkSession
     wh = Warehouse(store)
     batch = batch.select("panel", "series_id", "date", nan_to_null(F.col("value")).alias("value"), "created_at")
-    batch = reliable_checkpoint(latest_by_key(batch, OBS_KEY, latest_row_order("created_at")))
+    batch = reliable_checkpoint(latest_by_key(batch, OBS_KEY, latest_row_order("created_at")), "stream_batch")
     only, panels, inputs = _bucket_sets(batch, n_buckets)
     if not only:
         return
@@ -98,7 +98,7 @@ def apply_batch(batch: DataFrame, store: str, n_buckets: int = DEFAULT_BUCKETS)
     bounds_path = wh.path("panel_bounds")
     old = read_buckets(spark, bounds_path, BOUNDS_SCHEMA, panels)
     new = reliable_checkpoint(old.unionByName(align.month_bounds(batch)).groupBy("panel").agg(
-        F.min("min_month").alias("min_month"), F.max("max_month").alias("max_month")))
+        F.min("min_month").alias("min_month"), F.max("max_month").alias("max_month")), "stream_bounds")
     both = new.join(old.select("panel", F.col("min_month").alias("old_min"), F.col("max_month").alias("old_max")),
                     "panel", "left")
     added = _months_between(
@@ -110,7 +110,7 @@ def apply_batch(batch: DataFrame, store: str, n_buckets: int = DEFAULT_BUCKETS)
     touched = batch.select("panel", month_start(F.col("date")).alias("month"))
     touched = touched.unionByName(touched.select("panel", F.add_months("month", 12).alias("month")))
     in_calendar = touched.join(broadcast_if_small(new), "panel").where(F.col("month").between(F.col("min_month"), F.col("max_month")))
-    months = reliable_checkpoint(in_calendar.select("panel", "month").unionByName(added).distinct())
+    months = reliable_checkpoint(in_calendar.select("panel", "month").unionByName(added).distinct(), "stream_months")
 
     state = read_buckets(spark, obs_path, schemas.OBSERVATIONS, inputs)
     fresh = features_for_months(state, months)
