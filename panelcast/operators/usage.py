@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from panelcast import schemas
 from panelcast.functions.expressions import round_half_up
+from panelcast.functions.joins import broadcast_if_small
 
 USAGE_COLUMNS = ["username", "database_name", "calls", "rows", "total_exec_ms", "mean_exec_ms",
                  "shared_blks_hit", "shared_blks_read", "temp_blks_written", "query_sample"]
@@ -22,8 +23,9 @@ USAGE_COLUMNS = ["username", "database_name", "calls", "rows", "total_exec_ms",
 def query_usage(stats: DataFrame, roles: DataFrame, databases: DataFrame,
                 database: str = schemas.RESEARCH_DATABASE, sample_chars: int = 500) -> DataFrame:
     """Per-statement usage for one database, ordered by total time descending."""
-    dbs = databases.where(F.col("datname") == database).select(F.col("oid").alias("dbid"), F.col("datname").alias("database_name"))
-    users = roles.select(F.col("oid").alias("userid"), F.col("rolname").alias("username"))
+    dbs = broadcast_if_small(databases.where(F.col("datname") == database)
+                             .select(F.col("oid").alias("dbid"), F.col("datname").alias("database_name")))
+    users = broadcast_if_small(roles.select(F.col("oid").alias("userid"), F.col("rolname").alias("username")))
     return (
         stats.join(dbs, "dbid").join(users, "userid")
         .orderBy(F.col("total_exec_time").desc())

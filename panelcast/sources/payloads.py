@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 
 from panelcast import schemas
 from panelcast.functions.expressions import plain_number, strict_date
+from panelcast.functions.joins import broadcast_if_small
 
 METADATA = "series"
 OBSERVATIONS = "series/observations"
@@ -135,7 +136,7 @@ def quarantined_responses(payloads: DataFrame, validated: DataFrame,
     failing = validated.where(F.col("reason").isNotNull())
     if not include_applied:
         failing = failing.where(~F.col("apply"))
-    failing = failing.select("panel", "series_id", "reason")
+    failing = broadcast_if_small(failing.select("panel", "series_id", "reason"))
     return payloads.dropDuplicates(["response_id"]).join(failing, ["panel", "series_id"])
 
 
