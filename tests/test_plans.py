@@ -44,3 +44,16 @@ def test_run_time_is_utc_whatever_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert value == int(dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc).timestamp())
+
+
+def test_no_window_runs_unpartitioned(spark):
+    from panelcast.plans import ingest, models
+
+    jobs = [getattr(views, n) for n in ("monthly_long", "monthly_wide", "first_difference", "log_difference",
+                                        "yoy_pct_change", "macro_features", "real_rates", "latest_rows",
+                                        "student_pivot_preview", "filter_incremental", "stale_feature_months")]
+    jobs += [models.var_inputs, models.lag_matrix, ingest.parse_observations, reports.database_check]
+    for job in jobs:
+        plan = _plan(job(spark, tables_dir()))
+        windows = [line for line in plan.split("\n") if "Window [" in line]
+        assert all("], [], [" not in line for line in windows), job.__name__
