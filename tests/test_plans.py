@@ -54,6 +54,21 @@ def test_no_window_runs_unpartitioned(spark):
                                         "student_pivot_preview", "filter_incremental", "stale_feature_months")]
     jobs += [models.var_inputs, models.lag_matrix, ingest.parse_observations, reports.database_check]
     for job in jobs:
-        plan = _plan(job(spark, tables_dir()))
-        windows = [line for line in plan.split("\n") if "Window [" in line]
-        assert all("], [], [" not in line for line in windows), job.__name__
+        assert not _unpartitioned_windows(_plan(job(spark, tables_dir()))), job.__name__
+
+
+def _unpartitioned_windows(plan: str) -> list[str]:
+    """Window specs whose first argument is a sort key, i.e. that have no partition columns."""
+    import re
+
+    firsts = re.findall(r"windowspecdefinition\(([^,]*)", plan)
+    return [f for f in firsts if re.search(r" (ASC|DESC) NULLS", f)]
+
+
+def test_unpartitioned_window_check_works(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    bad = spark.range(3).withColumn("l", F.lag("id").over(Window.orderBy("id")))
+    good = spark.range(3).withColumn("l", F.lag("id").over(Window.partitionBy("id").orderBy("id")))
+    assert _unpartitioned_windows(_plan(bad)) and not _unpartitioned_windows(_plan(good))
