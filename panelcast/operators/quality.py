@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.joins import broadcast_if_small
@@ -87,3 +87,48 @@ def database_check(catalog: DataFrame, obs: DataFrame) -> DataFrame:
     cover = series_coverage(obs).select(F.lit("macro_observations").alias("table_name"), "panel", "series_id",
                                         "n", "first_date", "last_date")
     return counts.unionByName(cover)
+
+
+# Native frequency by the median gap between consecutive dates, in days:
+# business-daily rows are 1 to 3 days apart, weekly 7, monthly 28 to 31 and
+# quarterly 89 to 92.
+FREQUENCY_BY_GAP = [("daily", 0, 4), ("weekly", 5, 10), ("monthly", 25, 35), ("quarterly", 80, 100)]
+
+
+def _frequency_of_gap(gap: "F.Column") -> "F.Column":
+    out = F.lit("irregular")
+    for name, lo, hi in reversed(FREQUENCY_BY_GAP):
+        out = F.when(gap.between(lo, hi), F.lit(name)).otherwise(out)
+    return F.when(gap.isNull(), F.lit("unknown")).otherwise(out)
+
+
+def catalog_frequency(text: "F.Column") -> "F.Column":
+    """Catalog frequency text reduced to its first word, lower case (``Daily, Close`` is daily)."""
+    return F.nullif(F.lower(F.trim(F.substring_index(text, ",", 1))), F.lit(""))
+
+
+def frequency_check(obs: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per series, the frequency its dates show next to the frequency its catalog row states.
+
+    Dates are first reduced to distinct (panel, series, date) by a hash
+    aggregate, so copies collapse map-side; the gaps come from a window per
+    series over those dates (at most one row per calendar day), and the
+    median gap is exact.  The catalog row with the latest ``created_at`` is
+    used.
+    """
+    from panelcast.functions.expressions import prefer_latest
+
+    dates = obs.select("panel", "series_id", "date").distinct()
+    w = Window.partitionBy("panel", "series_id").orderBy("date")
+    gaps = dates.select("panel", "series_id", "date", F.datediff("date", F.lag("date").over(w)).alias("gap"))
+    per_series = gaps.groupBy("panel", "series_id").agg(
+        F.count(F.lit(1)).alias("n_dates"), F.median("gap").cast("double").alias("median_gap_days"))
+    rest = ["frequency", "title", "units", "source"]
+    cat = (catalog.groupBy("panel", "series_id")
+           .agg(F.max_by("frequency", prefer_latest(["created_at"], rest)).alias("frequency")))
+    inferred = _frequency_of_gap(F.col("median_gap_days"))
+    stated = catalog_frequency(F.col("frequency"))
+    return per_series.join(cat, ["panel", "series_id"], "left").select(
+        "panel", "series_id", "n_dates", "median_gap_days",
+        inferred.alias("inferred_frequency"), stated.alias("catalog_frequency"),
+        (inferred == stated).alias("consistent"))

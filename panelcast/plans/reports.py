@@ -34,6 +34,12 @@ def database_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.database_check(wh.read(spark, "series_catalog"), wh.read(spark, "macro_observations"))
 
 
+def frequency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per series, the frequency its dates show next to the one its catalog row states."""
+    wh = Warehouse(tables_dir)
+    return quality.frequency_check(wh.read(spark, "macro_observations"), wh.read(spark, "series_catalog"))
+
+
 def _usage(spark: SparkSession, tables_dir: str, database: str) -> DataFrame:
     wh = Warehouse(tables_dir)
     return usage.query_usage(wh.read(spark, "statement_stats"), wh.read(spark, "db_roles"),

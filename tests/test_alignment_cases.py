@@ -120,3 +120,25 @@ def test_results_do_not_depend_on_partitioning(spark):
     one = sorted(align.monthly_long(obs.coalesce(1)).collect())
     many = sorted(align.monthly_long(obs.repartition(7)).collect())
     assert one == many
+
+
+def test_frequency_check_reads_the_spacing_of_dates(spark):
+    from panelcast import schemas
+    from panelcast.operators import quality
+    from tests.frames import T0
+
+    rows = [("D", f"2020-01-{d:02d}", 1.0) for d in (1, 2, 3, 6, 7, 8)]
+    rows += [("W", f"2020-{m:02d}-{d:02d}", 1.0) for m, d in ((1, 3), (1, 10), (1, 17), (1, 24))]
+    rows += [("Q", f"2020-{m:02d}-01", 1.0) for m in (1, 4, 7, 10)] + [("Q", "2020-04-01", 2.0)]
+    rows += [("ONE", "2020-01-01", 1.0)]
+    catalog = spark.createDataFrame([
+        ("P", "D", "d", "Daily, Close", None, "ECONDATA", T0),
+        ("P", "W", "w", " weekly ", None, "ECONDATA", T0),
+        ("P", "Q", "q", "Monthly", None, "ECONDATA", T0),
+    ], schemas.CATALOG)
+    got = {r["series_id"]: r for r in quality.frequency_check(observations(spark, rows), catalog).collect()}
+    assert (got["D"]["inferred_frequency"], got["D"]["consistent"]) == ("daily", True)
+    assert (got["W"]["inferred_frequency"], got["W"]["catalog_frequency"]) == ("weekly", "weekly")
+    assert got["Q"]["n_dates"] == 4 and got["Q"]["inferred_frequency"] == "quarterly"
+    assert got["Q"]["consistent"] is False
+    assert got["ONE"]["inferred_frequency"] == "unknown" and got["ONE"]["consistent"] is None
