@@ -98,3 +98,26 @@ def merge_features(stored: DataFrame, batch: DataFrame, run_ts: "F.Column") -> D
     current = latest_by_key(stored, FEATURE_KEY, ["updated_at", "created_at"])
     return merge(current, batch, FEATURE_KEY, schemas.FEATURE_COLUMNS, run_ts, touch_updated=True) \
         .select(*schemas.FEATURES.fieldNames())
+
+
+def revision_report(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Batch observations that change the stored table, with the old and new value.
+
+    ``change`` is ``revised`` (both values present and different), ``missing``
+    (a stored value turns NULL), ``restored`` (a stored NULL gets a value) or
+    ``new`` (a key not stored yet).  Unchanged keys are left out.  Stored rows
+    are first reduced to one per key, as the upsert does.
+    """
+    current = latest_by_key(stored, OBSERVATION_KEY, latest_row_order("created_at")).select(
+        *OBSERVATION_KEY, F.col("value").alias("old_value"), F.lit(True).alias("_stored"))
+    joined = batch.select(*OBSERVATION_KEY, F.col("value").alias("new_value")) \
+        .join(current, OBSERVATION_KEY, "left")
+    old, new = F.col("old_value"), F.col("new_value")
+    change = (
+        F.when(F.col("_stored").isNull(), F.lit("new"))
+        .when(old.isNotNull() & new.isNull(), F.lit("missing"))
+        .when(old.isNull() & new.isNotNull(), F.lit("restored"))
+        .when(old != new, F.lit("revised"))
+    )
+    return joined.select(*OBSERVATION_KEY, "old_value", "new_value", change.alias("change")) \
+        .where(F.col("change").isNotNull())

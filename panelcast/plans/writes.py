@@ -51,6 +51,15 @@ def upsert_observations(spark: SparkSession, tables_dir: str, run_ts: up.RunTs =
                      sy.observation_batch(validated), run_ts, base=wh.observations(spark))
 
 
+def revision_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observations the landed responses would change: revised, turned missing, restored or new."""
+    from panelcast.operators.merge import revision_report as report
+
+    wh = Warehouse(tables_dir)
+    validated = reliable_checkpoint(pl.validate(wh.read(spark, "api_payloads")), "validated_responses")
+    return report(wh.observations(spark), sy.observation_batch(validated))
+
+
 def upsert_features(spark: SparkSession, tables_dir: str, run_ts: up.RunTs = DEFAULT_RUN_TS,
                     store: str | None = None, start: str = FEATURE_BATCH_START) -> DataFrame:
     """Merge the computed features of months from ``start`` on into the feature table."""

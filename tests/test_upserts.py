@@ -77,3 +77,16 @@ def test_incremental_refresh_rewrites_thirteen_months_plus_new_ones(spark, tmp_p
     assert months[0] == dt.date(2019, 6, 1) and months[-1] == dt.date(2020, 8, 1)
     assert len(months) == 15
     assert table.where("month = '2019-05-01'").collect()[0]["inflation_yoy"] == 0.0
+
+
+def test_revision_report_labels_each_change(spark):
+    from panelcast.operators.merge import revision_report
+
+    stored = observations(spark, [("X", "2020-01-01", 1.0), ("X", "2020-02-01", 2.0),
+                                  ("X", "2020-03-01", None), ("X", "2020-04-01", 4.0)])
+    batch = _batch(spark, [("X", "2020-01-01", 1.0), ("X", "2020-02-01", None), ("X", "2020-03-01", 3.0),
+                           ("X", "2020-04-01", 4.5), ("X", "2020-05-01", 5.0)])
+    got = {r["date"].month: (r["old_value"], r["new_value"], r["change"])
+           for r in revision_report(stored, batch).collect()}
+    assert got == {2: (2.0, None, "missing"), 3: (None, 3.0, "restored"), 4: (4.0, 4.5, "revised"),
+                   5: (None, 5.0, "new")}
