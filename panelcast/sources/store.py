@@ -47,7 +47,10 @@ def write_bucketed(df: DataFrame, path: str, table: str, key: list[str],
             marks = spark.createDataFrame([(b,) for b in only], "bucket int")
             nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields]
             out = out.unionByName(marks.select(*nulls, "bucket"))
-    (out.repartition("bucket").sortWithinPartitions("bucket", *key)
+    # Rebalance (not repartition) by bucket: adaptive execution splits a
+    # bucket that is too large for one task into several files and merges
+    # small ones, so a hot bucket never lands on a single writer.
+    (out.hint("rebalance", "bucket").sortWithinPartitions("bucket", *key)
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket").parquet(path))
 
