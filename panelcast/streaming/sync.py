@@ -99,6 +99,8 @@ def apply_batch(batch: DataFrame, store: str, run_ts: str | dt.datetime,
     write_bucketed(requests, wh.path("requests"), "requests", ["panel", "series_id"], n_buckets,
                    only=series_buckets)
 
+    # A catalog id can come from any series (ids may differ from requests), so
+    # catalog rows are derived from every series; only metadata columns are read.
     every = pl.validate_checked(_state(spark, wh, "requests"), _state(spark, wh, "responses").drop("body"))
     catalog_rows = batch_sync.catalog_batch(every).where(
         bucket_of(["panel", "series_id"], n_buckets).isin(catalog_buckets))
@@ -106,13 +108,15 @@ def apply_batch(batch: DataFrame, store: str, run_ts: str | dt.datetime,
     write_bucketed(mg.merge_catalog(base_catalog, catalog_rows, ts), wh.path("series_catalog"), "series_catalog",
                    mg.CATALOG_KEY, n_buckets, only=catalog_buckets, keep_empty=True)
 
-    obs_rows = batch_sync.observation_batch(
-        every.where(bucket_of(["panel", "series_id"], n_buckets).isin(series_buckets)))
+    # Observations and quarantine depend only on the touched series' own buckets.
+    touched = pl.validate_checked(_state(spark, wh, "requests", None, series_buckets),
+                                  _state(spark, wh, "responses", None, series_buckets).drop("body"))
+    obs_rows = batch_sync.observation_batch(touched)
     base_obs = _state(spark, wh, "base_observations", schemas.OBSERVATIONS, series_buckets)
     write_bucketed(mg.merge_observations(base_obs, obs_rows, ts), wh.path("macro_observations"),
                    "macro_observations", mg.OBSERVATION_KEY, n_buckets, only=series_buckets, keep_empty=True)
 
-    failing = every.where(~F.col("apply")).select("panel", "series_id", "reason")
+    failing = touched.where(~F.col("apply")).select("panel", "series_id", "reason")
     quarantined = _state(spark, wh, "responses", None, series_buckets).join(failing, ["panel", "series_id"])
     write_bucketed(quarantined, wh.path("quarantine"), "quarantine", RESPONSE_KEY, n_buckets, only=series_buckets,
                    keep_empty=True)
