@@ -24,6 +24,12 @@ def var_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _inputs(spark, tables_dir)
 
 
+def var_input_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per panel, the months from 1985 on that the VAR input leaves out, with what was missing."""
+    obs = Warehouse(tables_dir).observations(spark)
+    return v.var_input_gaps(align.monthly_wide(obs, [src.upper() for _, src, _ in v.TRANSFORMS]))
+
+
 def lag_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The VAR input with twelve row lags of every variable, per panel."""
     return v.lag_matrix(_inputs(spark, tables_dir))

@@ -7,6 +7,8 @@ import pandas as pd
 def _norm(s: pd.Series) -> pd.Series:
     if isinstance(s.dtype, pd.DatetimeTZDtype):
         return s.dt.tz_convert(None)
+    if s.dtype == object and s.map(lambda x: isinstance(x, (list, np.ndarray))).any():
+        return s.map(lambda x: None if x is None else str([str(v) for v in x]))
     return s
 
 

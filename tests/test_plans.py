@@ -52,7 +52,7 @@ def test_no_window_runs_unpartitioned(spark):
     jobs = [getattr(views, n) for n in ("monthly_long", "monthly_wide", "first_difference", "log_difference",
                                         "yoy_pct_change", "macro_features", "real_rates", "latest_rows",
                                         "student_pivot_preview", "filter_incremental", "stale_feature_months")]
-    jobs += [models.var_inputs, models.lag_matrix, ingest.parse_observations, reports.database_check]
+    jobs += [models.var_inputs, models.var_input_gaps, models.lag_matrix, ingest.parse_observations, reports.database_check]
     for job in jobs:
         assert not _unpartitioned_windows(_plan(job(spark, tables_dir()))), job.__name__
 
