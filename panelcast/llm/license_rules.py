@@ -111,7 +111,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     pieces = F.split(F.concat(F.lit("^"), "said"), F.concat(F.lit("(?= (?:"), "words", F.lit(") )")))
     measured = F.transform(pieces, lambda piece: F.struct(
         _spaces(piece).alias("spaces"),
-        (_spaces(F.regexp_substr(piece, F.concat(F.lit("^ (?:"), F.col("words"), F.lit(") ")))) - 1).alias("length")))
+        (_spaces(F.regexp_substr(piece, F.concat(F.lit("^ (?:"), F.col("words"), F.lit(")(?= |$)"))))).alias("length")))
     slim = (tried.select("doc_id", "row", "n_words", "place", "label", "confidence", "base",
                          F.posexplode_outer(measured).alias("i", "piece"))
             .select("doc_id", "row", "n_words", "place", "label", "confidence", "base", "i", "piece.spaces", "piece.length")
@@ -120,7 +120,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     spots = slim.withColumn("start", F.sum("spaces").over(before)).withColumn("stop", F.col("start") + F.col("length"))
     wider = (Window.partitionBy("row").orderBy(F.col("start").asc_nulls_first(), F.desc("stop"), "place")
              .rowsBetween(Window.unboundedPreceding, -1))
-    hit = F.col("i") > 0
+    # A signature with an optional first word also matches without it; the cut then leaves the first match a torso.
+    hit = (F.col("i") > 0) & F.col("length").isNotNull()
     judged = spots.withColumn("kept", hit & (F.col("base") | ~F.coalesce(
         F.max(F.when(hit & ~F.col("base"), F.col("stop"))).over(wider) >= F.col("stop"), F.lit(False))))
     spot = F.struct("label", F.col("start").cast("long").alias("start"), F.col("length").cast("long").alias("length"))

@@ -3,7 +3,8 @@
 Every word (or run of signs) falls into one of ``BUCKETS`` buckets with a
 random, sparse index vector.  Its word vector adds the index vectors of the
 words around it in the training texts.  A document is the mean of its word
-vectors, with the length of that mean: monotonous texts have a long one.  A
+vectors, with the length of that mean and the likeness of neighbouring words:
+monotonous texts have a long mean, stuttering ones like neighbours.  A
 two-layer network turns this into a probability, calibrated by a temperature
 fitted on rows the network did not see.
 
@@ -29,9 +30,11 @@ from pyspark.sql import functions as F
 
 from panelcast.session import reliable_checkpoint, ship_library
 
-SAMPLE_ROWS = 6_000
+SAMPLE_ROWS = 12_000
 BUCKETS = 8_192
 DIMENSIONS = 64
+# What describes a document: its mean word vector and two numbers.
+FEATURES = DIMENSIONS + 2
 WINDOW = 2
 ACCEPT_FROM = 0.3
 _FIT_TASKS = 8
@@ -84,13 +87,15 @@ def word_vectors(contexts: np.ndarray) -> np.ndarray:
 
 
 def pooled(text: str, vectors: np.ndarray) -> np.ndarray:
-    """The mean word vector of ``text`` followed by its length."""
-    total, n = np.zeros(DIMENSIONS), 0
+    """The mean word vector of ``text``, its length and the mean likeness of neighbouring words."""
+    total, alike, n = np.zeros(DIMENSIONS), 0.0, 0
     for ids in _bucket_runs(text):
-        total += vectors[ids].sum(axis=0, dtype=np.float64)
+        own = vectors[ids]
+        total += own.sum(axis=0, dtype=np.float64)
+        alike += float(np.einsum("ij,ij->", own[1:], own[:-1]))
         n += len(ids)
     mean = total / max(n, 1)
-    return np.append(mean, np.linalg.norm(mean))
+    return np.append(mean, [np.linalg.norm(mean), alike / max(n, 1)])
 
 
 @dataclass
@@ -116,7 +121,7 @@ class QualityModel:
 def train(vectors: np.ndarray, x: np.ndarray, y: np.ndarray, steps: int = 1_500) -> QualityModel:
     """Fit the network by Adam on four fifths of the rows and its temperature on the rest."""
     rng = np.random.default_rng(7)
-    width = DIMENSIONS + 1
+    width = FEATURES
     model = QualityModel(vectors, np.zeros(width), np.ones(width), np.zeros((width + 1, _HIDDEN)),
                          np.zeros(_HIDDEN + 1))
     if len(set(y.tolist())) < 2:
@@ -137,7 +142,7 @@ def train(vectors: np.ndarray, x: np.ndarray, y: np.ndarray, steps: int = 1_500)
         outer = np.column_stack([hidden, np.ones(len(rows))])
         error = (1 / (1 + np.exp(-np.clip(outer @ model.second, -30, 30))) - y[rows]) / len(rows)
         inner = np.outer(error, model.second[:-1]) * (hidden > 0)
-        gradients = (inputs.T @ inner + 1e-4 * model.first, outer.T @ error + 1e-4 * model.second)
+        gradients = (inputs.T @ inner + 3e-3 * model.first, outer.T @ error + 1e-4 * model.second)
         for w, g, (m, v) in zip(weights, gradients, moments, strict=True):
             m += 0.1 * (g - m)
             v += 0.001 * (g * g - v)
@@ -181,7 +186,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
 
     rows = sample.select("doc_id", features("text").alias("x"), "quality").collect()
     rows.sort(key=lambda r: (r["doc_id"], r["x"], r["quality"]))
-    return train(vectors, np.array([r["x"] for r in rows]).reshape(len(rows), DIMENSIONS + 1),
+    return train(vectors, np.array([r["x"] for r in rows]).reshape(len(rows), FEATURES),
                  np.array([r["quality"] for r in rows]))
 
 
@@ -193,6 +198,6 @@ def quality_score(spark: SparkSession, model: QualityModel, text: Column) -> Col
     def score(texts: pa.Array) -> pa.Array:
         own = shared.value
         return pa.array(own.probability(np.array([pooled(t.as_py() or "", own.vectors) for t in texts])
-                                        .reshape(len(texts), DIMENSIONS + 1)))
+                                        .reshape(len(texts), FEATURES)))
 
     return score(text)
