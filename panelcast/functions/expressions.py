@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional point,
 # optional exponent.  Text such as NaN, inf, 1d or 0x1p3 does not match.
-PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def nan_to_null(c: Column) -> Column:
@@ -29,9 +29,10 @@ def month_start(c: Column) -> Column:
 
 
 def plain_number(text: Column) -> Column:
-    """Parse trimmed text as a double when it is a plain decimal number, else NULL."""
+    """Parse trimmed text as a double when it is a plain decimal number in range, else NULL."""
     t = F.trim(text)
-    return F.when(t.rlike(PLAIN_NUMBER), t.try_cast("double"))
+    number = t.try_cast("double")
+    return F.when(t.rlike(PLAIN_NUMBER) & (F.abs(number) < F.lit(float("inf"))), number)
 
 
 def strict_date(text: Column) -> Column:
@@ -61,7 +62,7 @@ def regime_flag(x: Column) -> Column:
 
 def round_half_up(x: Column, scale: int = 2) -> Column:
     """Round a double to ``scale`` places half away from zero, as an exact decimal."""
-    return F.round(x.cast("decimal(38,10)"), scale).cast(f"decimal(38,{scale})")
+    return x.cast(f"decimal(38,{scale})")
 
 
 def to_decimal_18(x: Column) -> Column:

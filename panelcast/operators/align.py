@@ -24,7 +24,7 @@ Semantics:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast import schemas
@@ -82,21 +82,23 @@ def calendar_grid(series: DataFrame, bounds: DataFrame) -> DataFrame:
     )
 
 
-def carry_values(monthly: DataFrame, carry: dict[str, int]) -> DataFrame:
+def carry_values(monthly: DataFrame, carry: dict[str, int], others: bool = False) -> DataFrame:
     """Spread each observed month of a carried series over the k months it covers.
 
     Each monthly row of a series with carry k becomes k rows (m, m+1, ...,
     m+k-1) tagged with the month it came from; per target month the row from
     the latest source month wins, NULL value included.  The fan-out is the
-    fixed k, so no window or range join is needed.
+    fixed k, so no window or range join is needed.  Other series are left
+    out, or, with ``others``, keep their own month.
     """
     if not carry:
         return monthly.limit(0)
     spans = F.create_map(*[x for s, k in carry.items() for x in (F.lit(s), F.lit(int(k)))])
-    carried = monthly.where(F.col("series_id").isin(list(carry)))
+    carried = monthly if others else monthly.where(F.col("series_id").isin(list(carry)))
+    months = F.coalesce(F.try_element_at(spans, F.col("series_id")), F.lit(1))
     expanded = carried.select(
         "panel", "series_id", F.col("month").alias("source_month"), "value",
-        F.explode(F.sequence(F.lit(0), spans[F.col("series_id")] - 1)).alias("offset"),
+        F.explode(F.sequence(F.lit(0), months - 1)).alias("offset"),
     ).withColumn("month", F.add_months("source_month", F.col("offset")))
     return (
         expanded.groupBy("panel", "series_id", "month")
@@ -107,10 +109,17 @@ def carry_values(monthly: DataFrame, carry: dict[str, int]) -> DataFrame:
 def aligned_values(monthly: DataFrame, carry: dict[str, int] | None = None) -> DataFrame:
     """Monthly values with carried series spread forward; sparse, not yet on the grid."""
     carry = schemas.DEFAULT_CARRY if carry is None else carry
-    if not carry:
-        return monthly
-    plain = monthly.where(~F.col("series_id").isin(list(carry)))
-    return plain.unionByName(carry_values(monthly, carry))
+    return carry_values(monthly, carry, others=True) if carry else monthly
+
+
+def series_calendar(obs: DataFrame) -> DataFrame:
+    """Every series with the first and last month of its panel, from one pass over the rows."""
+    panel = Window.partitionBy("panel")
+    return (
+        obs.groupBy("panel", "series_id").agg(F.min("date").alias("first"), F.max("date").alias("last"))
+        .select("panel", "series_id", month_start(F.min("first").over(panel)).alias("min_month"),
+                month_start(F.max("last").over(panel)).alias("max_month"))
+    )
 
 
 def align_to_grid(grid: DataFrame, values: DataFrame) -> DataFrame:
@@ -123,23 +132,20 @@ def align_to_grid(grid: DataFrame, values: DataFrame) -> DataFrame:
 def monthly_long(obs: DataFrame, carry: dict[str, int] | None = None) -> DataFrame:
     """Dense (panel, month, series_id, value) grid of every panel.
 
-    ``obs`` holds cleaned observations (NaN already NULL).  Bounds and the
-    series list are derived from the monthly aggregate, so the raw rows are
-    scanned and shuffled once.
+    ``obs`` holds cleaned observations (NaN already NULL).  They are read
+    twice: once for the calendar, which needs no values, and once for the
+    monthly values.
     """
-    monthly = monthly_last(obs)
-    bounds = month_bounds(monthly, "month")
-    grid = calendar_grid(distinct_series(monthly), bounds)
-    return align_to_grid(grid, aligned_values(monthly, carry))
+    grid = series_calendar(obs).select("panel", _months().alias("month"), "series_id")
+    return align_to_grid(grid, aligned_values(monthly_last(obs), carry))
 
 
 def asof_carry(obs: DataFrame, carry: dict[str, int] | None = None) -> DataFrame:
     """The carried series alone on their panels' monthly grids."""
     carry = schemas.DEFAULT_CARRY if carry is None else carry
-    monthly = monthly_last(obs)
-    bounds = month_bounds(monthly, "month")
-    series = distinct_series(monthly.where(F.col("series_id").isin(list(carry))))
-    return align_to_grid(calendar_grid(series, bounds), carry_values(monthly, carry))
+    carried = F.col("series_id").isin(list(carry))
+    grid = series_calendar(obs).where(carried).select("panel", _months().alias("month"), "series_id")
+    return align_to_grid(grid, carry_values(monthly_last(obs.where(carried)), carry))
 
 
 def pivot_wide(values: DataFrame, series: list[str], key: str = "month") -> DataFrame:
@@ -154,16 +160,18 @@ def pivot_wide(values: DataFrame, series: list[str], key: str = "month") -> Data
 
 
 def monthly_wide(obs: DataFrame, series: list[str] | None = None,
-                 carry: dict[str, int] | None = None) -> DataFrame:
+                 carry: dict[str, int] | None = None, bounds: DataFrame | None = None) -> DataFrame:
     """One row per (panel, month) of the calendar with one column per core series.
 
     The calendar comes from every series of the panel, listed or not; only
     the listed series are pivoted, so unlisted series widen the calendar but
-    never travel through the pivot.
+    never travel through the pivot.  ``bounds`` gives the calendar's first and
+    last month per panel when ``obs`` holds only part of the rows.
     """
     series = series or schemas.CORE_SERIES
-    monthly = monthly_last(obs)
-    spine = month_spine(month_bounds(monthly, "month"))
-    wide = pivot_wide(aligned_values(monthly.where(F.col("series_id").isin(series)), carry), series)
+    carry = schemas.DEFAULT_CARRY if carry is None else carry
+    spine = month_spine(month_bounds(obs) if bounds is None else bounds)
+    monthly = monthly_last(obs.where(F.col("series_id").isin(series)))
+    wide = pivot_wide(aligned_values(monthly, {s: k for s, k in carry.items() if s in series}), series)
     cols = [F.col(c) for c in schemas.wide_columns(series)]
     return spine.join(wide, ["panel", "month"], "left").select("panel", "month", *cols)

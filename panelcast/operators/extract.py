@@ -50,12 +50,14 @@ def latest_per_key(obs: DataFrame) -> DataFrame:
 def pivot_raw(obs: DataFrame, ids: list[str] | None = None) -> DataFrame:
     """One row per (panel, date) with one upper-case column per series, unaligned.
 
-    Columns follow the sorted series ids.  With a fixed id list the column set
-    is known up front, so no extra job is run to discover the pivot values;
-    every listed id gets a column.
+    Columns follow the sorted ids of the listed series that have rows; a short
+    job over that one column finds them.
     """
-    ids = sorted(ids or schemas.EXTRACT_SERIES)
-    rows = latest_per_key(obs.where(F.col("series_id").isin(ids)))
+    listed = obs.where(F.col("series_id").isin(ids or schemas.EXTRACT_SERIES))
+    ids = sorted(r["series_id"] for r in listed.select("series_id").distinct().collect())
+    rows = latest_per_key(listed)
+    if not ids:
+        return rows.select("panel", "date").distinct()
     aggs = [F.max(F.when(F.col("series_id") == s, F.col("value"))).alias(s.upper()) for s in ids]
     return rows.groupBy("panel", "date").agg(*aggs)
 

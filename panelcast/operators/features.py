@@ -55,9 +55,9 @@ def features_from_wide(wide: DataFrame) -> DataFrame:
     return wide.select("panel", "month", *feature_columns(wide))
 
 
-def macro_features(obs: DataFrame) -> DataFrame:
-    """The eight features for every calendar month of every panel."""
-    return features_from_wide(monthly_wide(obs, FEATURE_INPUTS))
+def macro_features(obs: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
+    """The eight features for every calendar month of every panel (``bounds`` as in ``monthly_wide``)."""
+    return features_from_wide(monthly_wide(obs, FEATURE_INPUTS, bounds=bounds))
 
 
 def yield_spreads(wide: DataFrame) -> DataFrame:
@@ -131,9 +131,8 @@ def incremental_inputs(obs: DataFrame, latest: DataFrame) -> DataFrame:
     Written months start twelve months before the latest stored month L, and
     their year-over-year change reaches twelve months further back, so rows
     before L - 24 months cannot change a written value.  A panel never stored
-    keeps its whole history.  Months of the shortened calendar that precede
-    the first row of a panel hold no values in the full calendar either, so
-    the features of the written months are the same as over all rows.
+    keeps its whole history.  The calendar must still come from all rows
+    (see ``macro_features``), since a panel may have gaps of any length.
     """
     cols = obs.columns
     return (

@@ -1,10 +1,11 @@
 """Store-writing jobs: catalog and observation upserts, feature upserts and refreshes.
 
 Every job merges a batch into a table of the store (``<store>/<table>.parquet``,
-bucketed, see ``sources.store``).  When ``base`` is given, the stored rows
-come from there instead (for instance a snapshot in another folder) and the
-whole merged table is written to the store; otherwise the store's own
-table is read and only the buckets the batch touches are rewritten.
+bucketed, see ``sources.store``) and rewrites only the buckets the batch
+touches.  A store that has no such table yet is seeded from ``base``, when
+given (for instance a snapshot in another folder), even if the batch is
+empty; afterwards ``base`` is not read again, so repeated runs build on each
+other.
 
 Each job returns the table as read back after the write, so the result
 reflects what was committed.
@@ -16,11 +17,11 @@ import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panelcast import schemas
 from panelcast.operators import features as feat
 from panelcast.operators import merge as mg
+from panelcast.operators.align import month_bounds
 from panelcast.sources.store import read_buckets, touched_buckets, write_bucketed
 from panelcast.sources.tables import read_table
 from panelcast.sources.warehouse import DEFAULT_BUCKETS, Warehouse
@@ -40,24 +41,26 @@ def upsert(spark: SparkSession, store: str, table: str, batch: DataFrame, run_ts
            base: DataFrame | None = None, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Merge ``batch`` into ``table`` of ``store`` and return the table after the write.
 
-    A key repeated within the batch is an error and nothing is written.  An
-    empty batch writes nothing.
+    A key repeated within the batch is an error and nothing is written.
     """
+    return upsert_counted(spark, store, table, batch, run_ts, base, n_buckets)[1]
+
+
+def upsert_counted(spark: SparkSession, store: str, table: str, batch: DataFrame, run_ts: RunTs = None,
+                   base: DataFrame | None = None, n_buckets: int = DEFAULT_BUCKETS) -> tuple[int, DataFrame]:
+    """``upsert``, returning the number of rows inserted or updated with the table."""
     key, merge_fn = _TABLES[table]
     path = Warehouse(store).path(table)
     ts = mg.run_timestamp(run_ts)
-    if mg.assert_unique(batch, key) == 0:
-        if base is not None and not table_exists(spark, path):
-            # Nothing to write: the merge of an empty batch is the stored table itself.
-            return merge_fn(base, batch, ts)
-        return read_table(spark, path, table)
-    if base is not None:
+    rows = mg.assert_unique(batch, key)
+    if base is not None and not table_exists(spark, path):
         write_bucketed(merge_fn(base, batch, ts), path, table, key, n_buckets)
-    else:
+    elif rows:
         only = touched_buckets(batch, table, n_buckets)
         stored = read_buckets(spark, path, schemas.TABLE_SCHEMAS[table], only)
         write_bucketed(merge_fn(stored, batch, ts), path, table, key, n_buckets, only=only)
-    return read_table(spark, path, table)
+    log.info("upserted %d rows into %s", rows, table)
+    return rows, read_table(spark, path, table)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -65,11 +68,6 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return read_buckets(spark, path) is not None
 
 
-def upserted_rows(table: DataFrame, run_ts: RunTs) -> int:
-    """Rows a feature upsert wrote: those whose ``updated_at`` is the run time."""
-    return table.where(F.col("updated_at") == mg.run_timestamp(run_ts)).count()
-
-
 def refresh_features(spark: SparkSession, obs: DataFrame, store: str, run_ts: RunTs,
                      full_refresh: bool = False, base: DataFrame | None = None) -> DataFrame:
     """Recompute the features and upsert them: every month, or the incremental window.
@@ -78,13 +76,19 @@ def refresh_features(spark: SparkSession, obs: DataFrame, store: str, run_ts: Ru
     are written (all months of a panel never stored).  Older months keep
     their stored values until a full refresh.
     """
-    stored = base if base is not None else read_table(spark, Warehouse(store).path("feature_store"), "feature_store")
+    return refresh_features_counted(spark, obs, store, run_ts, full_refresh, base)[1]
+
+
+def refresh_features_counted(spark: SparkSession, obs: DataFrame, store: str, run_ts: RunTs,
+                             full_refresh: bool = False, base: DataFrame | None = None) -> tuple[int, DataFrame]:
+    """``refresh_features``, returning the number of months upserted with the table."""
+    path = Warehouse(store).path("feature_store")
+    stored = base if base is not None and not table_exists(spark, path) else read_table(spark, path, "feature_store")
     if full_refresh:
         computed = feat.macro_features(obs)
     else:
         latest = feat.latest_feature_month(stored)
-        computed = feat.filter_incremental(feat.macro_features(feat.incremental_inputs(obs, latest)), latest)
-    table = upsert(spark, store, "feature_store", computed, run_ts, base=base)
-    log.info("upserted feature rows: %d", upserted_rows(table, run_ts))
-    return table
+        recent = feat.macro_features(feat.incremental_inputs(obs, latest), month_bounds(obs))
+        computed = feat.filter_incremental(recent, latest)
+    return upsert_counted(spark, store, "feature_store", computed, run_ts, base=base)
 

@@ -2,7 +2,8 @@
 
 Each job reads its inputs from ``tables_dir`` and writes into a fresh store
 folder under the session's shared checkpoint folder (or ``store`` when
-given), so the input tables are never modified.  ``run_ts`` is the time
+given), so the input tables are never modified.  A new store starts from the
+tables in ``tables_dir``; a run on an existing one builds on what it holds.  ``run_ts`` is the time
 stamped on inserted and updated rows; it defaults to a fixed instant so a
 rerun writes identical tables, and production runs pass the actual time.
 """
@@ -37,7 +38,8 @@ def upsert_series(spark: SparkSession, tables_dir: str, run_ts: up.RunTs = DEFAU
                   store: str | None = None) -> DataFrame:
     """Merge the parsed metadata of the landed responses into the catalog."""
     wh = Warehouse(tables_dir)
-    batch = sy.one_per_catalog_id(pl.parse_series_metadata(wh.read(spark, "api_payloads")))
+    batch = sy.one_per_catalog_id(
+        pl.parse_series_metadata(wh.read(spark, "api_payloads"), ["fetched_at"]), "fetched_at")
     return up.upsert(spark, _store(spark, store, "upsert_series"), "series_catalog", batch, run_ts,
                      base=wh.read(spark, "series_catalog"))
 
@@ -127,8 +129,9 @@ def export_features_csv(spark: SparkSession, tables_dir: str, out_dir: str | Non
     view = views.research_features_view(spark, tables_dir)
     folder = out_dir or f"{new_job_dir(spark, 'export')}/features_csv"
     # Spark writes doubles in a form that parses back to the same double.
-    view.write.mode("overwrite").option("header", True).csv(folder)
-    return spark.read.schema(view.schema).option("header", True).csv(folder)
+    text = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+    view.write.mode("overwrite").options(**text).csv(folder)
+    return spark.read.schema(view.schema).options(multiLine=True, **text).csv(folder)
 
 
 def build_research_dataset(spark: SparkSession, tables_dir: str, run_ts: up.RunTs = DEFAULT_RUN_TS,

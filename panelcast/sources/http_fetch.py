@@ -48,13 +48,16 @@ class HttpTransport:
             raise ValueError("the API key is missing or still the placeholder value")
 
     def get(self, endpoint: str, params: dict) -> tuple[int, str]:
-        query = urllib.parse.urlencode({"api_key": self.api_key, "file_type": "json", **params})
+        known = {k: v for k, v in params.items() if k != "panel"}  # the service knows series, not panels
+        query = urllib.parse.urlencode({"api_key": self.api_key, "file_type": "json", **known})
         url = f"{self.base_url.rstrip('/')}/{endpoint}?{query}"
         try:
             with urllib.request.urlopen(url, timeout=self.timeout) as resp:
                 return resp.status, resp.read().decode("utf-8")
         except urllib.error.HTTPError as err:
             return err.code, err.read().decode("utf-8", "replace")
+        except OSError as err:  # a timeout or no connection; the sync reports the series as failed
+            return 0, json.dumps({"error_message": str(err)})
 
 
 @dataclass(frozen=True)

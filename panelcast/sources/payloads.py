@@ -38,8 +38,14 @@ _BODY_WITH_CORRUPT = T.StructType(schemas.PAYLOAD_BODY.fields + [T.StructField(C
 
 
 def parse_body(body: Column) -> Column:
-    """Decode a body into (seriess, observations, _corrupt); ``_corrupt`` is set for bad JSON."""
-    return F.from_json(body, _BODY_WITH_CORRUPT, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    """Decode a body into (seriess, observations, _corrupt); NULL or a set ``_corrupt`` means bad JSON.
+
+    ``from_json`` alone accepts single quotes and text after the object, so
+    the body must also be the only element of a strictly parsed array.
+    """
+    strict = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    alone = strict.isNotNull() & F.try_variant_get(strict, "$[1]", "variant").isNull()
+    return F.when(alone, F.from_json(body, _BODY_WITH_CORRUPT, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}))
 
 
 def decode_payloads(payloads: DataFrame) -> DataFrame:
@@ -153,10 +159,10 @@ def metadata_rows(checked_meta: DataFrame, extra: list[str] | None = None) -> Da
     )
 
 
-def parse_series_metadata(payloads: DataFrame) -> DataFrame:
+def parse_series_metadata(payloads: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """One catalog row per (panel, requested series) with a usable metadata response."""
     checked = checked_responses(used_responses(payloads.where(F.col("endpoint") == METADATA)))
-    return metadata_rows(checked.where(~F.col("bad_json")))
+    return metadata_rows(checked.where(~F.col("bad_json")), extra)
 
 
 def observation_rows(checked_obs: DataFrame) -> DataFrame:
