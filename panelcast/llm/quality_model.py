@@ -175,7 +175,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
         sums = sum((context_sums(b.column(0).to_pylist()) for b in batches), np.zeros((BUCKETS, DIMENSIONS), np.float32))
         yield pa.RecordBatch.from_arrays([pa.array([sums.tobytes()], pa.binary())], ["sums"])
 
-    parts = sample.select("text").coalesce(_FIT_TASKS).mapInArrow(contexts, "sums binary").toLocalIterator()
+    parts = sample.select("text").coalesce(_FIT_TASKS).mapInArrow(contexts, "sums binary").collect()
     total = sum((np.frombuffer(r["sums"], np.float32) for r in parts), np.zeros(BUCKETS * DIMENSIONS, np.float32))
     vectors = word_vectors(total.reshape(BUCKETS, DIMENSIONS))
     shared = docs.sparkSession.sparkContext.broadcast(vectors)
