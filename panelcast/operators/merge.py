@@ -80,23 +80,32 @@ CATALOG_KEY = ["panel", "series_id"]
 FEATURE_KEY = ["panel", "month"]
 
 
+def latest_observations(stored: DataFrame) -> DataFrame:
+    return latest_by_key(stored, OBSERVATION_KEY, latest_row_order("created_at"))
+
+
+def latest_catalog(stored: DataFrame) -> DataFrame:
+    return latest_by_key(stored, CATALOG_KEY, ["created_at"])
+
+
+def latest_features(stored: DataFrame) -> DataFrame:
+    return latest_by_key(stored, FEATURE_KEY, ["updated_at", "created_at"])
+
+
 def merge_observations(stored: DataFrame, batch: DataFrame, run_ts: "F.Column") -> DataFrame:
     """Observations with the batch values applied; stored NaN is NULL, latest created_at wins."""
-    current = latest_by_key(stored, OBSERVATION_KEY, latest_row_order("created_at"))
-    return merge(current, batch, OBSERVATION_KEY, ["value"], run_ts).select(*schemas.OBSERVATIONS.fieldNames())
+    return merge(latest_observations(stored), batch, OBSERVATION_KEY, ["value"], run_ts).select(*schemas.OBSERVATIONS.fieldNames())
 
 
 def merge_catalog(stored: DataFrame, batch: DataFrame, run_ts: "F.Column") -> DataFrame:
     """Catalog with title, frequency, units and source replaced for batch keys."""
-    current = latest_by_key(stored, CATALOG_KEY, ["created_at"])
-    return merge(current, batch, CATALOG_KEY, ["title", "frequency", "units", "source"], run_ts) \
+    return merge(latest_catalog(stored), batch, CATALOG_KEY, ["title", "frequency", "units", "source"], run_ts) \
         .select(*schemas.CATALOG.fieldNames())
 
 
 def merge_features(stored: DataFrame, batch: DataFrame, run_ts: "F.Column") -> DataFrame:
     """Feature table with all eight features and ``updated_at`` replaced for batch months."""
-    current = latest_by_key(stored, FEATURE_KEY, ["updated_at", "created_at"])
-    return merge(current, batch, FEATURE_KEY, schemas.FEATURE_COLUMNS, run_ts, touch_updated=True) \
+    return merge(latest_features(stored), batch, FEATURE_KEY, schemas.FEATURE_COLUMNS, run_ts, touch_updated=True) \
         .select(*schemas.FEATURES.fieldNames())
 
 
@@ -108,7 +117,7 @@ def revision_report(stored: DataFrame, batch: DataFrame) -> DataFrame:
     ``new`` (a key not stored yet).  Unchanged keys are left out.  Stored rows
     are first reduced to one per key, as the upsert does.
     """
-    current = latest_by_key(stored, OBSERVATION_KEY, latest_row_order("created_at")).select(
+    current = latest_observations(stored).select(
         *OBSERVATION_KEY, F.col("value").alias("old_value"), F.lit(True).alias("_stored"))
     joined = batch.select(*OBSERVATION_KEY, F.col("value").alias("new_value")) \
         .join(current, OBSERVATION_KEY, "left")

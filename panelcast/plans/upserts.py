@@ -70,25 +70,26 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 def refresh_features(spark: SparkSession, obs: DataFrame, store: str, run_ts: RunTs,
                      full_refresh: bool = False, base: DataFrame | None = None) -> DataFrame:
-    """Recompute the features and upsert them: every month, or the incremental window.
-
-    Incremental: per panel, months from twelve before its latest stored month
-    are written (all months of a panel never stored).  Older months keep
-    their stored values until a full refresh.
-    """
+    """Recompute the features and upsert them: every month, or the incremental window."""
     return refresh_features_counted(spark, obs, store, run_ts, full_refresh, base)[1]
 
 
 def refresh_features_counted(spark: SparkSession, obs: DataFrame, store: str, run_ts: RunTs,
                              full_refresh: bool = False, base: DataFrame | None = None) -> tuple[int, DataFrame]:
     """``refresh_features``, returning the number of months upserted with the table."""
-    path = Warehouse(store).path("feature_store")
-    stored = base if base is not None and not table_exists(spark, path) else read_table(spark, path, "feature_store")
-    if full_refresh:
-        computed = feat.macro_features(obs)
-    else:
-        latest = feat.latest_feature_month(stored)
-        recent = feat.macro_features(feat.incremental_inputs(obs, latest), month_bounds(obs))
-        computed = feat.filter_incremental(recent, latest)
+    computed = feat.macro_features(obs) if full_refresh else recent_features(spark, obs, store, base)
     return upsert_counted(spark, store, "feature_store", computed, run_ts, base=base)
 
+
+def recent_features(spark: SparkSession, obs: DataFrame, store: str, base: DataFrame | None = None) -> DataFrame:
+    """The feature months an incremental refresh writes.
+
+    Per panel, these start twelve months before its latest stored month (all
+    months of a panel never stored).  Older months keep their stored values
+    until a full refresh.
+    """
+    path = Warehouse(store).path("feature_store")
+    stored = base if base is not None and not table_exists(spark, path) else read_table(spark, path, "feature_store")
+    latest = feat.latest_feature_month(stored)
+    recent = feat.macro_features(feat.incremental_inputs(obs, latest), month_bounds(obs))
+    return feat.filter_incremental(recent, latest)

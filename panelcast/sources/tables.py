@@ -36,10 +36,10 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | str) -> Da
         if is_missing_path(err):
             return empty(spark, schema)
         raise
-    # Partition columns of a stored layout are not part of the table, and rows
-    # without a panel are bucket markers of the store writer, not data.
-    df = df.select(*[F.col(f.name) for f in schema.fields])
-    return df.where(F.col("panel").isNotNull()) if "panel" in schema.fieldNames() else df
+    # In the store writer's layout, rows without a panel are bucket markers, not data.
+    if "bucket" in df.columns and "panel" in schema.fieldNames():
+        df = df.where(F.col("panel").isNotNull())
+    return df.select(*[F.col(f.name) for f in schema.fields])
 
 
 def scan_observations(spark: SparkSession, path: str) -> DataFrame:
