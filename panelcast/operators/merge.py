@@ -27,18 +27,19 @@ def run_timestamp(run_ts: str | dt.datetime | None) -> "F.Column":
     return F.current_timestamp() if run_ts is None else F.lit(run_ts).cast("timestamp")
 
 
-def assert_unique(batch: DataFrame, key: list[str]) -> int:
-    """Raise when a key repeats in the batch; return the number of keys.
+def assert_unique(batch: DataFrame, key: list[str], part: "F.Column | None" = None) -> tuple[int, list]:
+    """Raise when a key repeats in the batch; return the number of keys and the distinct values of ``part``.
 
-    One aggregation job answers both questions, and only two numbers reach
-    the driver.
+    ``part`` is computed from the key and has few values.  One aggregation
+    job answers all questions.
     """
+    parts = F.collect_set(F.lit(None).cast("string") if part is None else part)
     stats = batch.groupBy(*key).count().agg(
-        F.count(F.lit(1)).alias("keys"), F.max("count").alias("most")).collect()[0]
+        F.count(F.lit(1)).alias("keys"), F.max("count").alias("most"), parts.alias("parts")).collect()[0]
     if stats["most"] is not None and stats["most"] > 1:
         example = batch.groupBy(*key).count().where(F.col("count") > 1).limit(1).collect()[0]
         raise DuplicateKeyError(f"batch repeats key {dict(zip(key, example[:len(key)]))}")
-    return stats["keys"]
+    return stats["keys"], sorted(stats["parts"])
 
 
 def latest_by_key(stored: DataFrame, key: list[str], order: list[str] | "F.Column") -> DataFrame:

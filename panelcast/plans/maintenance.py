@@ -18,7 +18,7 @@ from panelcast.session import reliable_checkpoint
 from panelcast.sources import payloads as pl
 from panelcast.sources.http_fetch import series_requests
 from panelcast.sources.store import new_job_dir, write_bucketed
-from panelcast.sources.warehouse import Warehouse
+from panelcast.sources.warehouse import Warehouse, part_of
 
 # Last month whose features a nightly update writes; projections reach further.
 DEFAULT_END = "2026-11-30"
@@ -31,7 +31,8 @@ def core_series(panels: DataFrame) -> DataFrame:
 
 
 def fetch_and_sync(spark: SparkSession, series: DataFrame, fetch: Callable[[DataFrame], DataFrame],
-                   run_ts: up.RunTs = DEFAULT_RUN_TS, store: str | None = None, start: str = "1945-01-01") -> DataFrame:
+                   run_ts: up.RunTs = DEFAULT_RUN_TS, store: str | None = None, start: str = "1945-01-01",
+                   n_buckets: int | None = None) -> DataFrame:
     """Request ``series``, land the responses, sync them and report each series.
 
     ``fetch`` turns requests into responses, for example
@@ -44,14 +45,14 @@ def fetch_and_sync(spark: SparkSession, series: DataFrame, fetch: Callable[[Data
     wanted = series.select("panel", "series_id").distinct()
     end = None if run_ts is None else str(run_ts)[:10]
     landed = reliable_checkpoint(fetch(series_requests(wanted, start, end)).select(*schemas.PAYLOADS.fieldNames()), "landed")
-    report = sy.sync_series(spark, landed, root, f"{root}/quarantine.parquet", run_ts)
+    report = sy.sync_series(spark, landed, root, f"{root}/quarantine.parquet", run_ts, n_buckets=n_buckets)
     return wanted.join(report, ["panel", "series_id"], "left").select(
         "panel", "series_id", F.coalesce("rows_fetched", F.lit(0).cast("long")).alias("rows_fetched"),
         F.coalesce("status", F.lit("http_error")).alias("status"))
 
 
 def nightly_update(spark: SparkSession, tables_dir: str, run_ts: up.RunTs = DEFAULT_RUN_TS, end: str = DEFAULT_END,
-                   store: str | None = None) -> DataFrame:
+                   store: str | None = None, n_buckets: int | None = None) -> DataFrame:
     """Sync the landed responses, refresh the recent features and report per panel what changed.
 
     A new store starts from the tables in ``tables_dir``.  No feature month
@@ -67,7 +68,7 @@ def nightly_update(spark: SparkSession, tables_dir: str, run_ts: up.RunTs = DEFA
             F.count_if(F.col("change") == "new").alias("observations_new"),
             F.count_if(F.col("change") != "new").alias("observations_changed")), "changes")
     sy.apply_responses(spark, payloads, validated, root, f"{root}/quarantine.parquet", run_ts,
-                       given.read(spark, "series_catalog"), given.observations(spark))
+                       given.read(spark, "series_catalog"), given.observations(spark), n_buckets)
     stored = given.read(spark, "feature_store")
     recent = reliable_checkpoint(up.recent_features(spark, kept.observations(spark), root, stored)
                                  .where(F.col("month") <= F.lit(end).cast("date")), "recent_features")
@@ -84,7 +85,8 @@ def nightly_update(spark: SparkSession, tables_dir: str, run_ts: up.RunTs = DEFA
     return report.na.fill(0, counts).select("panel", *counts, "latest_month")
 
 
-def repair_store(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+def repair_store(spark: SparkSession, tables_dir: str, store: str | None = None,
+                 n_buckets: int | None = None) -> DataFrame:
     """Write the stored tables anew so that keys, foreign key and text limits hold; account for every row.
 
     Rows that are not kept go to ``rejected/<table>.parquet`` of the new store
@@ -98,7 +100,7 @@ def repair_store(spark: SparkSession, tables_dir: str, store: str | None = None)
         rows = given.read(spark, name)
         graded = reliable_checkpoint(grade_rows(name, rows, latest, catalog if name == "macro_observations" else None), name)
         kept = graded.where("outcome = 'kept'").select(*rows.columns)
-        write_bucketed(kept, Warehouse(root).path(name), name, key)
+        write_bucketed(kept, Warehouse(root).path(name), name, key, part=part_of(name, n_buckets))
         graded.where("outcome <> 'kept'").write.mode("overwrite").parquet(f"{root}/rejected/{name}.parquet")
         reports.append(graded.groupBy(F.lit(name).alias("table_name"), "outcome").agg(F.sum("n").alias("n")))
         catalog = kept if name == "series_catalog" else catalog

@@ -57,18 +57,20 @@ def sync_report(validated: DataFrame) -> DataFrame:
 
 def sync_series(spark: SparkSession, payloads: DataFrame, store: str, quarantine_path: str,
                 run_ts: RunTs = None, base_catalog: DataFrame | None = None,
-                base_observations: DataFrame | None = None) -> DataFrame:
+                base_observations: DataFrame | None = None, n_buckets: int | None = None) -> DataFrame:
     """Validate, quarantine, upsert catalog then observations, and report per series."""
     validated = reliable_checkpoint(pl.validate(payloads), "validated_responses")
-    apply_responses(spark, payloads, validated, store, quarantine_path, run_ts, base_catalog, base_observations)
+    apply_responses(spark, payloads, validated, store, quarantine_path, run_ts, base_catalog, base_observations,
+                    n_buckets)
     return sync_report(validated)
 
 
 def apply_responses(spark: SparkSession, payloads: DataFrame, validated: DataFrame, store: str, quarantine_path: str,
                     run_ts: RunTs = None, base_catalog: DataFrame | None = None,
-                    base_observations: DataFrame | None = None) -> None:
+                    base_observations: DataFrame | None = None, n_buckets: int | None = None) -> None:
     """Quarantine the responses of failed series, then upsert the catalog, then the observations."""
     (pl.quarantined_responses(payloads, validated)
        .write.mode("overwrite").parquet(quarantine_path))
     upsert(spark, store, "series_catalog", catalog_batch(validated), run_ts, base=base_catalog)
-    upsert(spark, store, "macro_observations", observation_batch(validated), run_ts, base=base_observations)
+    upsert(spark, store, "macro_observations", observation_batch(validated), run_ts,
+           base=base_observations, n_buckets=n_buckets)

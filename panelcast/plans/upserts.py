@@ -1,11 +1,12 @@
 """Store-writing jobs: catalog and observation upserts, feature upserts and refreshes.
 
 Every job merges a batch into a table of the store (``<store>/<table>.parquet``,
-bucketed, see ``sources.store``) and rewrites only the buckets the batch
-touches.  A store that has no such table yet is seeded from ``base``, when
-given (for instance a snapshot in another folder), even if the batch is
-empty; afterwards ``base`` is not read again, so repeated runs build on each
-other.
+bucketed, see ``sources.store``) and rewrites only the buckets, and of
+observations only the years, that the batch touches.  ``n_buckets`` sets the
+number of buckets when a table is first written; later runs find it there.  A
+store that has no such table yet is seeded from ``base``, when given (for
+instance a snapshot in another folder), even if the batch is empty;
+afterwards ``base`` is not read again, so repeated runs build on each other.
 
 Each job returns the table as read back after the write, so the result
 reflects what was committed.
@@ -22,9 +23,10 @@ from panelcast import schemas
 from panelcast.operators import features as feat
 from panelcast.operators import merge as mg
 from panelcast.operators.align import month_bounds
-from panelcast.sources.store import read_buckets, touched_buckets, write_bucketed
+from panelcast.session import reliable_checkpoint
+from panelcast.sources.store import layout_of, read_raw, rows_in, write_bucketed
 from panelcast.sources.tables import read_table
-from panelcast.sources.warehouse import DEFAULT_BUCKETS, Warehouse
+from panelcast.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +40,7 @@ _TABLES = {
 
 
 def upsert(spark: SparkSession, store: str, table: str, batch: DataFrame, run_ts: RunTs = None,
-           base: DataFrame | None = None, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+           base: DataFrame | None = None, n_buckets: int | None = None) -> DataFrame:
     """Merge ``batch`` into ``table`` of ``store`` and return the table after the write.
 
     A key repeated within the batch is an error and nothing is written.
@@ -47,25 +49,28 @@ def upsert(spark: SparkSession, store: str, table: str, batch: DataFrame, run_ts
 
 
 def upsert_counted(spark: SparkSession, store: str, table: str, batch: DataFrame, run_ts: RunTs = None,
-                   base: DataFrame | None = None, n_buckets: int = DEFAULT_BUCKETS) -> tuple[int, DataFrame]:
+                   base: DataFrame | None = None, n_buckets: int | None = None) -> tuple[int, DataFrame]:
     """``upsert``, returning the number of rows inserted or updated with the table."""
     key, merge_fn = _TABLES[table]
     path = Warehouse(store).path(table)
     ts = mg.run_timestamp(run_ts)
-    rows = mg.assert_unique(batch, key)
-    if base is not None and not table_exists(spark, path):
-        write_bucketed(merge_fn(base, batch, ts), path, table, key, n_buckets)
+    batch = reliable_checkpoint(batch, "batch")
+    stored = read_raw(spark, path)
+    part = layout_of(stored, table, n_buckets)
+    rows, only = mg.assert_unique(batch, key, part)
+    if stored is None and base is not None:
+        write_bucketed(merge_fn(base, batch, ts), path, table, key, part=part)
     elif rows:
-        only = touched_buckets(batch, table, n_buckets)
-        stored = read_buckets(spark, path, schemas.TABLE_SCHEMAS[table], only)
-        write_bucketed(merge_fn(stored, batch, ts), path, table, key, n_buckets, only=only)
+        schema = schemas.TABLE_SCHEMAS[table]
+        old = spark.createDataFrame([], schema) if stored is None else rows_in(stored, schema, only)
+        write_bucketed(merge_fn(old, batch, ts), path, table, key, part=part, only=only)
     log.info("upserted %d rows into %s", rows, table)
     return rows, read_table(spark, path, table)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a Parquet table can be read at ``path``."""
-    return read_buckets(spark, path) is not None
+    return read_raw(spark, path) is not None
 
 
 def refresh_features(spark: SparkSession, obs: DataFrame, store: str, run_ts: RunTs,

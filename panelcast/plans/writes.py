@@ -6,6 +6,7 @@ given), so the input tables are never modified.  A new store starts from the
 tables in ``tables_dir``; a run on an existing one builds on what it holds.  ``run_ts`` is the time
 stamped on inserted and updated rows; it defaults to a fixed instant so a
 rerun writes identical tables, and production runs pass the actual time.
+``n_buckets`` divides the observations of a new store; raise it with the data.
 """
 
 from __future__ import annotations
@@ -45,12 +46,12 @@ def upsert_series(spark: SparkSession, tables_dir: str, run_ts: up.RunTs = DEFAU
 
 
 def upsert_observations(spark: SparkSession, tables_dir: str, run_ts: up.RunTs = DEFAULT_RUN_TS,
-                        store: str | None = None) -> DataFrame:
+                        store: str | None = None, n_buckets: int | None = None) -> DataFrame:
     """Merge the parsed observations of every applicable series into the observation table."""
     wh = Warehouse(tables_dir)
     validated = reliable_checkpoint(pl.validate(wh.read(spark, "api_payloads")), "validated_responses")
     return up.upsert(spark, _store(spark, store, "upsert_observations"), "macro_observations",
-                     sy.observation_batch(validated), run_ts, base=wh.observations(spark))
+                     sy.observation_batch(validated), run_ts, base=wh.observations(spark), n_buckets=n_buckets)
 
 
 def revision_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,13 +98,13 @@ def payload_quarantine(spark: SparkSession, tables_dir: str, store: str | None =
 
 
 def sync_series(spark: SparkSession, tables_dir: str, run_ts: up.RunTs = DEFAULT_RUN_TS,
-                store: str | None = None) -> DataFrame:
+                store: str | None = None, n_buckets: int | None = None) -> DataFrame:
     """Apply the landed responses to the catalog and observations; report per requested series."""
     wh = Warehouse(tables_dir)
     root = _store(spark, store, "sync")
     return sy.sync_series(spark, wh.read(spark, "api_payloads"), root, f"{root}/quarantine.parquet", run_ts,
                           base_catalog=wh.read(spark, "series_catalog"),
-                          base_observations=wh.observations(spark))
+                          base_observations=wh.observations(spark), n_buckets=n_buckets)
 
 
 def publish_views(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,40 +6,52 @@ sorted by key.  An upsert reads the buckets its batch touches, merges and
 overwrites just those partitions (dynamic partition overwrite).  Spark
 stages the new files and swaps partitions at job commit, so a failed or
 killed job leaves the table as it was and a rerun gives the same table.
+Upserts of observations divide each bucket by year as well, so new rows don't
+rewrite old years.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from panelcast.session import checkpoint_root
 from panelcast.sources.tables import is_missing_path
-from panelcast.sources.warehouse import BUCKET_KEYS, DEFAULT_BUCKETS, bucket_of
+from panelcast.sources.warehouse import BUCKET_KEYS, DEFAULT_BUCKETS, bucket_of, part_of
 
 
-def touched_buckets(batch: DataFrame, table: str, n_buckets: int = DEFAULT_BUCKETS) -> list[int]:
-    """Bucket numbers a batch writes to; at most ``n_buckets`` small integers reach the driver."""
-    rows = batch.select(bucket_of(BUCKET_KEYS[table], n_buckets).alias("b")).distinct().collect()
-    return sorted(r[0] for r in rows)
+def layout_of(stored: DataFrame | None, table: str, n_buckets: int | None = None) -> Column:
+    """The part a row belongs to, by the layout that ``stored`` (from ``read_raw``) was written in.
+
+    The names of the parts hold the bucket count, so later runs need not know
+    it; ``n_buckets`` counts only for a table not written yet.
+    """
+    row = None if stored is None else stored.select("bucket").first()
+    if row is None:
+        return part_of(table, n_buckets)
+    if isinstance(row["bucket"], int):  # as the streams write it, by bucket alone
+        return bucket_of(BUCKET_KEYS[table])
+    return part_of(table, int(row["bucket"].split("of")[1].split("-")[0]))
 
 
 def write_bucketed(df: DataFrame, path: str, table: str, key: list[str],
-                   n_buckets: int = DEFAULT_BUCKETS, only: list[int] | None = None,
-                   keep_empty: bool = False) -> None:
+                   n_buckets: int = DEFAULT_BUCKETS, only: list | None = None,
+                   keep_empty: bool = False, part: Column | None = None) -> None:
     """Overwrite the buckets of ``df`` at ``path`` (all of them, or those in ``only``).
 
+    ``part`` replaces the hash bucket as what rows are divided by.
+
     Dynamic overwrite replaces only partitions that receive rows.  When a
     rewrite can leave a bucket of ``only`` without rows (a row moved or was
     withdrawn), ``keep_empty`` adds one marker row per rewritten bucket, with
     every column NULL, so the bucket is still replaced; readers skip rows
     without a panel.
     """
-    out = df.withColumn("bucket", bucket_of(BUCKET_KEYS[table], n_buckets))
+    out = df.withColumn("bucket", bucket_of(BUCKET_KEYS[table], n_buckets) if part is None else part)
     if only is not None:
         out = out.where(F.col("bucket").isin(only))
         if keep_empty and only:
@@ -60,8 +72,18 @@ def new_job_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/panelcast/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def read_raw(spark: SparkSession, path: str) -> DataFrame | None:
+    """The files at ``path`` with their partition column; None if nothing was written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if is_missing_path(err):
+            return None
+        raise
+
+
 def read_buckets(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
-                 buckets: list[int] | None = None) -> DataFrame | None:
+                 buckets: list | None = None) -> DataFrame | None:
     """Rows of a bucketed table, all of them or only ``buckets`` (pruned by folder).
 
     Bucket marker rows are skipped.  A table not written yet reads as an
@@ -69,12 +91,14 @@ def read_buckets(spark: SparkSession, path: str, schema: T.StructType | str | No
     """
     if isinstance(schema, str):
         schema = spark.createDataFrame([], schema).schema
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException as err:
-        if is_missing_path(err):
-            return None if schema is None else spark.createDataFrame([], schema)
-        raise
+    df = read_raw(spark, path)
+    if df is None:
+        return None if schema is None else spark.createDataFrame([], schema)
+    return rows_in(df, schema, buckets)
+
+
+def rows_in(df: DataFrame, schema: T.StructType | None = None, buckets: list | None = None) -> DataFrame:
+    """The rows of a table from ``read_raw``, without markers, all or only those in ``buckets``."""
     if buckets is not None:
         df = df.where(F.col("bucket").isin(buckets))
     if "panel" in df.columns:

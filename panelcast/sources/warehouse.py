@@ -30,12 +30,22 @@ BUCKET_KEYS = {
     "base_observations": ["panel", "series_id"],
 }
 DEFAULT_BUCKETS = 64
+# Tables whose upserts also divide rows by the year of a key column, with their default bucket count.
+YEARLY = {"macro_observations": ("date", 8)}
 
 
 def bucket_of(keys: list[str], n_buckets: int = DEFAULT_BUCKETS) -> "F.Column":
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n_buckets)).cast("int")
 
 
+def part_of(table: str, n_buckets: int | None = None) -> "F.Column":
+    """The part of ``table`` that a row's key puts it in, such as ``3of8-2024``: bucket, bucket count and year."""
+    date, usual = YEARLY.get(table, (None, DEFAULT_BUCKETS))
+    n = n_buckets or usual
+    bucket = F.concat(bucket_of(BUCKET_KEYS[table], n).cast("string"), F.lit(f"of{n}"))
+    return bucket if date is None else F.concat_ws("-", bucket, F.year(date))
+
+
 @dataclass(frozen=True)
 class Warehouse:
     root: str

@@ -2,8 +2,10 @@
 
 from pyspark.sql import functions as F
 
+from panelcast.plans import upserts
 from panelcast.sources.store import read_buckets, write_bucketed
 from panelcast.sources.warehouse import bucket_of
+from tests.frames import observations
 
 
 def _rows(spark, ids):
@@ -33,3 +35,19 @@ def test_an_emptied_bucket_is_replaced_only_with_markers(spark, tmp_path):
     write_bucketed(empty, path, "macro_observations", ["panel", "series_id"], n_buckets=8, only=[bucket],
                    keep_empty=True)
     assert read_buckets(spark, path).count() == 0
+
+
+def test_new_rows_leave_other_years_and_the_bucket_count_alone(spark, tmp_path):
+    def files():
+        return {str(f): f.stat().st_mtime_ns for f in tmp_path.rglob("*.parquet") if f.is_file()}
+
+    days = [f"{year}-{month:02d}-01" for year in (2019, 2020, 2021) for month in (1, 7)]
+    old = observations(spark, [(s, day, 1.0) for s in ("DGS2", "DGS10", "INDPRO") for day in days])
+    upserts.upsert(spark, str(tmp_path), "macro_observations", old.drop("created_at"), base=old.limit(0), n_buckets=3)
+    before = files()
+    batch = observations(spark, [("DGS10", "2021-01-01", 5.0), ("DGS10", "2021-02-01", 6.0)]).drop("created_at")
+    table = upserts.upsert(spark, str(tmp_path), "macro_observations", batch)
+    after = files()
+    assert table.count() == 19 and table.where("value = 5").count() == 1
+    gone = [f for f in before if after.get(f) != before[f]]
+    assert gone and all("of3-2021" in f for f in gone) and len(gone) < len(before) / 3
