@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that is broadcast; one row per panel or per series
-# stays far below it, and beyond it the join falls back to a shuffle.
-MAX_BROADCAST_ROWS = 1_000_000
+# Largest side, in rows, that is broadcast: at 128 bytes a row, ample for a key
+# and a date, it stays under the session's 32 MB limit.  Beyond it the join
+# falls back to a shuffle.
+MAX_BROADCAST_ROWS = 250_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

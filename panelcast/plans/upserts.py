@@ -23,7 +23,7 @@ from panelcast import schemas
 from panelcast.operators import features as feat
 from panelcast.operators import merge as mg
 from panelcast.operators.align import month_bounds
-from panelcast.session import reliable_checkpoint
+from panelcast.session import scratch
 from panelcast.sources.store import layout_of, read_raw, rows_in, write_bucketed
 from panelcast.sources.tables import read_table
 from panelcast.sources.warehouse import Warehouse
@@ -54,16 +54,17 @@ def upsert_counted(spark: SparkSession, store: str, table: str, batch: DataFrame
     key, merge_fn = _TABLES[table]
     path = Warehouse(store).path(table)
     ts = mg.run_timestamp(run_ts)
-    batch = reliable_checkpoint(batch, "batch")
-    stored = read_raw(spark, path)
-    part = layout_of(stored, table, n_buckets)
-    rows, only = mg.assert_unique(batch, key, part)
-    if stored is None and base is not None:
-        write_bucketed(merge_fn(base, batch, ts), path, table, key, part=part)
-    elif rows:
-        schema = schemas.TABLE_SCHEMAS[table]
-        old = spark.createDataFrame([], schema) if stored is None else rows_in(stored, schema, only)
-        write_bucketed(merge_fn(old, batch, ts), path, table, key, part=part, only=only)
+    with scratch(spark) as keep:
+        batch = keep(batch, "batch")
+        stored = read_raw(spark, path)
+        part = layout_of(stored, table, n_buckets)
+        rows, only = mg.assert_unique(batch, key, part)
+        if stored is None and base is not None:
+            write_bucketed(merge_fn(base, batch, ts), path, table, key, part=part)
+        elif rows:
+            schema = schemas.TABLE_SCHEMAS[table]
+            old = spark.createDataFrame([], schema) if stored is None else rows_in(stored, schema, only)
+            write_bucketed(merge_fn(old, batch, ts), path, table, key, part=part, only=only)
     log.info("upserted %d rows into %s", rows, table)
     return rows, read_table(spark, path, table)
 

@@ -6,8 +6,7 @@ sorted by key.  An upsert reads the buckets its batch touches, merges and
 overwrites just those partitions (dynamic partition overwrite).  Spark
 stages the new files and swaps partitions at job commit, so a failed or
 killed job leaves the table as it was and a rerun gives the same table.
-Upserts of observations divide each bucket by year as well, so new rows don't
-rewrite old years.
+Observations are divided by year as well, so new rows don't rewrite old years.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from pyspark.sql.utils import AnalysisException
 
 from panelcast.session import checkpoint_root
 from panelcast.sources.tables import is_missing_path
-from panelcast.sources.warehouse import BUCKET_KEYS, DEFAULT_BUCKETS, bucket_of, part_of
+from panelcast.sources.warehouse import part_of
 
 
 def layout_of(stored: DataFrame | None, table: str, n_buckets: int | None = None) -> Column:
@@ -33,17 +32,14 @@ def layout_of(stored: DataFrame | None, table: str, n_buckets: int | None = None
     row = None if stored is None else stored.select("bucket").first()
     if row is None:
         return part_of(table, n_buckets)
-    if isinstance(row["bucket"], int):  # as the streams write it, by bucket alone
-        return bucket_of(BUCKET_KEYS[table])
     return part_of(table, int(row["bucket"].split("of")[1].split("-")[0]))
 
 
 def write_bucketed(df: DataFrame, path: str, table: str, key: list[str],
-                   n_buckets: int = DEFAULT_BUCKETS, only: list | None = None,
-                   keep_empty: bool = False, part: Column | None = None) -> None:
+                   only: list | None = None, keep_empty: bool = False, part: Column | None = None) -> None:
     """Overwrite the buckets of ``df`` at ``path`` (all of them, or those in ``only``).
 
-    ``part`` replaces the hash bucket as what rows are divided by.
+    ``part`` is the layout, by default that of a new table with the usual bucket count.
 
     Dynamic overwrite replaces only partitions that receive rows.  When a
     rewrite can leave a bucket of ``only`` without rows (a row moved or was
@@ -51,12 +47,14 @@ def write_bucketed(df: DataFrame, path: str, table: str, key: list[str],
     every column NULL, so the bucket is still replaced; readers skip rows
     without a panel.
     """
-    out = df.withColumn("bucket", bucket_of(BUCKET_KEYS[table], n_buckets) if part is None else part)
+    if only is not None and not only:
+        return
+    out = df.withColumn("bucket", part_of(table) if part is None else part)
     if only is not None:
         out = out.where(F.col("bucket").isin(only))
-        if keep_empty and only:
+        if keep_empty:
             spark = df.sparkSession
-            marks = spark.createDataFrame([(b,) for b in only], "bucket int")
+            marks = spark.createDataFrame([(b,) for b in only], "bucket string")
             nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields]
             out = out.unionByName(marks.select(*nulls, "bucket"))
     # Rebalance (not repartition) by bucket: adaptive execution splits a
@@ -77,11 +75,17 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
     except AnalysisException as err:
-        if is_missing_path(err):
+        # A table written without rows has a folder but no file to take the columns from.
+        if is_missing_path(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
         raise
 
 
+def parts_of(rows: DataFrame, part: Column) -> list[str]:
+    """The parts of a table that ``rows`` fall in; they are few, whatever the number of rows."""
+    return sorted(rows.agg(F.collect_set(part)).first()[0])
+
+
 def read_buckets(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
                  buckets: list | None = None) -> DataFrame | None:
     """Rows of a bucketed table, all of them or only ``buckets`` (pruned by folder).

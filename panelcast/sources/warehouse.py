@@ -2,7 +2,7 @@
 
 This is the only naming convention the jobs share.  Tables written by the
 jobs are Parquet datasets partitioned by ``bucket``, a hash of the key's
-leading columns, so that an upsert rewrites only the buckets its batch
+leading columns (and, for observations, the year), so that an upsert rewrites only the buckets its batch
 touches (dynamic partition overwrite) and later reads can prune by bucket.
 """
 
@@ -28,10 +28,11 @@ BUCKET_KEYS = {
     "quarantine": ["panel", "series_id"],
     "base_catalog": ["panel", "series_id"],
     "base_observations": ["panel", "series_id"],
+    "catalog_rows": ["panel", "catalog_id"],
 }
 DEFAULT_BUCKETS = 64
-# Tables whose upserts also divide rows by the year of a key column, with their default bucket count.
-YEARLY = {"macro_observations": ("date", 8)}
+# Tables that also divide rows by the year of a key column, with their default bucket count.
+YEARLY = {"macro_observations": ("date", 8), "base_observations": ("date", 8)}
 
 
 def bucket_of(keys: list[str], n_buckets: int = DEFAULT_BUCKETS) -> "F.Column":

@@ -2,7 +2,7 @@
 
 Observations arrive in micro-batches, in any sizes and with late rows.  Each
 batch is applied with ``foreachBatch`` to three tables of a store folder,
-all written by dynamic overwrite of hash buckets:
+all written by dynamic overwrite of hash buckets, observations by year too:
 
 * ``macro_observations``: one row per key; an arriving row replaces the
   stored one only if its ``created_at`` is later.
@@ -20,7 +20,7 @@ result after the whole stream equals a batch computation over all rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,10 +30,10 @@ from panelcast.functions.joins import broadcast_if_small
 from panelcast.operators import align
 from panelcast.operators.features import FEATURE_INPUTS, feature_exprs
 from panelcast.operators.merge import latest_by_key, merge
-from panelcast.session import reliable_checkpoint
-from panelcast.sources.store import read_buckets, write_bucketed
+from panelcast.session import scratch
+from panelcast.sources.store import layout_of, parts_of, read_buckets, read_raw, write_bucketed
 from panelcast.sources.tables import read_table
-from panelcast.sources.warehouse import DEFAULT_BUCKETS, Warehouse, bucket_of
+from panelcast.sources.warehouse import Warehouse
 
 OBS_KEY = ["panel", "series_id", "date"]
 BOUNDS_SCHEMA = "panel string, min_month date, max_month date"
@@ -65,40 +65,49 @@ def _months_between(bounds: DataFrame, lo: str, hi: str) -> DataFrame:
         "panel", F.explode(F.sequence(F.col(lo), F.col(hi), F.expr("INTERVAL 1 MONTH"))).alias("month"))
 
 
-def _bucket_sets(batch: DataFrame, n_buckets: int) -> tuple[list[int], list[int], list[int]]:
-    """Buckets a batch touches: observation keys, panels, and the panels' feature-input series.
+def _input_parts(months: DataFrame, part: Column) -> list[str]:
+    """Parts of the observation table with the feature inputs of ``months`` and of the year before."""
+    need = months.unionByName(months.select("panel", F.add_months("month", -12).alias("month")))
+    series = F.explode(F.array(*[F.lit(s) for s in FEATURE_INPUTS]))
+    return parts_of(need.select("panel", F.col("month").alias("date"), series.alias("series_id")), part)
 
-    One aggregation job; each set holds at most ``n_buckets`` integers.
+
+def apply_batch(batch: DataFrame, store: str, n_buckets: int | None = None) -> None:
+    """Apply one micro-batch of observations to the store's three tables.
+
+    ``n_buckets`` divides new tables; existing ones keep their count.
     """
-    series = F.array(*[F.lit(x) for x in FEATURE_INPUTS])
-    inputs = F.transform(series, lambda s: F.pmod(F.xxhash64(F.col("panel"), s), F.lit(n_buckets)).cast("int"))
-    row = batch.agg(
-        F.collect_set(bucket_of(["panel", "series_id"], n_buckets)).alias("obs"),
-        F.collect_set(bucket_of(["panel"], n_buckets)).alias("panels"),
-        F.array_distinct(F.flatten(F.collect_set(inputs))).alias("inputs"),
-    ).collect()[0]
-    return sorted(row["obs"]), sorted(row["panels"]), sorted(row["inputs"])
-
-
-def apply_batch(batch: DataFrame, store: str, n_buckets: int = DEFAULT_BUCKETS) -> None:
-    """Apply one micro-batch of observations to the store's three tables."""
     spark = batch.sparkSession
     wh = Warehouse(store)
-    batch = batch.select("panel", "series_id", "date", nan_to_null(F.col("value")).alias("value"), "created_at")
-    batch = reliable_checkpoint(latest_by_key(batch, OBS_KEY, latest_row_order("created_at")), "stream_batch")
-    only, panels, inputs = _bucket_sets(batch, n_buckets)
-    if not only:
-        return
-
-    obs_path = wh.path("macro_observations")
-    stored = read_buckets(spark, obs_path, schemas.OBSERVATIONS, only)
-    merged = latest_by_key(stored.unionByName(batch), OBS_KEY, latest_row_order("created_at"))
-    write_bucketed(merged, obs_path, "macro_observations", OBS_KEY, n_buckets, only=only)
-
-    bounds_path = wh.path("panel_bounds")
-    old = read_buckets(spark, bounds_path, BOUNDS_SCHEMA, panels)
-    new = reliable_checkpoint(old.unionByName(align.month_bounds(batch)).groupBy("panel").agg(
-        F.min("min_month").alias("min_month"), F.max("max_month").alias("max_month")), "stream_bounds")
+    obs_path, bounds_path, feat_path = (wh.path(t) for t in ("macro_observations", "panel_bounds", "monthly_features"))
+    by_series = layout_of(read_raw(spark, obs_path), "macro_observations", n_buckets)
+    by_panel = layout_of(read_raw(spark, feat_path), "monthly_features", n_buckets)
+    with scratch(spark) as keep:
+        batch = batch.select("panel", "series_id", "date", nan_to_null(F.col("value")).alias("value"), "created_at")
+        batch = keep(latest_by_key(batch, OBS_KEY, latest_row_order("created_at")), "batch")
+        only, panels = parts_of(batch, by_series), parts_of(batch, by_panel)
+        if not only:
+            return
+
+        stored = read_buckets(spark, obs_path, schemas.OBSERVATIONS, only)
+        merged = latest_by_key(stored.unionByName(batch), OBS_KEY, latest_row_order("created_at"))
+        write_bucketed(merged, obs_path, "macro_observations", OBS_KEY, only=only, part=by_series)
+
+        old = read_buckets(spark, bounds_path, BOUNDS_SCHEMA, panels)
+        new = keep(old.unionByName(align.month_bounds(batch)).groupBy("panel").agg(
+            F.min("min_month").alias("min_month"), F.max("max_month").alias("max_month")), "bounds")
+        months = keep(_affected_months(batch, old, new), "months")
+
+        state = read_buckets(spark, obs_path, schemas.OBSERVATIONS, _input_parts(months, by_series))
+        stored_features = read_buckets(spark, feat_path, FEATURES_SCHEMA, panels)
+        out = merge(stored_features, features_for_months(state, months), ["panel", "month"],
+                    schemas.FEATURE_COLUMNS, F.lit(None))
+        write_bucketed(out, feat_path, "monthly_features", ["panel", "month"], only=panels, part=by_panel)
+        write_bucketed(new, bounds_path, "panel_bounds", ["panel"], only=panels, part=by_panel)
+
+
+def _affected_months(batch: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
+    """(panel, month) pairs whose features a batch may change, given the panels' bounds before and after it."""
     both = new.join(old.select("panel", F.col("min_month").alias("old_min"), F.col("max_month").alias("old_max")),
                     "panel", "left")
     added = _months_between(
@@ -110,25 +119,18 @@ def apply_batch(batch: DataFrame, store: str, n_buckets: int = DEFAULT_BUCKETS)
     touched = batch.select("panel", month_start(F.col("date")).alias("month"))
     touched = touched.unionByName(touched.select("panel", F.add_months("month", 12).alias("month")))
     in_calendar = touched.join(broadcast_if_small(new), "panel").where(F.col("month").between(F.col("min_month"), F.col("max_month")))
-    months = reliable_checkpoint(in_calendar.select("panel", "month").unionByName(added).distinct(), "stream_months")
-
-    state = read_buckets(spark, obs_path, schemas.OBSERVATIONS, inputs)
-    fresh = features_for_months(state, months)
-    feat_path = wh.path("monthly_features")
-    stored_features = read_buckets(spark, feat_path, FEATURES_SCHEMA, panels)
-    out = merge(stored_features, fresh, ["panel", "month"], schemas.FEATURE_COLUMNS, F.lit(None))
-    write_bucketed(out, feat_path, "monthly_features", ["panel", "month"], n_buckets, only=panels)
-    write_bucketed(new, bounds_path, "panel_bounds", ["panel"], n_buckets, only=panels)
+    return in_calendar.select("panel", "month").unionByName(added).distinct()
 
 
 def start(spark: SparkSession, source_dir: str, store: str, checkpoint: str,
-          max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+          max_files_per_trigger: int | None = None, available_now: bool = True,
+          n_buckets: int | None = None) -> StreamingQuery:
     """Start the stream over Parquet files of observations landing in ``source_dir``."""
     reader = spark.readStream.schema(schemas.OBSERVATIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     writer = (reader.parquet(source_dir).writeStream
-              .foreachBatch(lambda df, epoch: apply_batch(df, store))
+              .foreachBatch(lambda df, epoch: apply_batch(df, store, n_buckets))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

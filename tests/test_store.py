@@ -1,38 +1,44 @@
 """The bucketed writer: touched buckets only, and emptied buckets really replaced."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from panelcast.plans import upserts
 from panelcast.sources.store import read_buckets, write_bucketed
-from panelcast.sources.warehouse import bucket_of
+from panelcast.sources.warehouse import part_of
 from tests.frames import observations
 
 
+@pytest.fixture
+def eighth(spark):
+    return part_of("series_catalog", 8)
+
+
 def _rows(spark, ids):
     return spark.createDataFrame([("P", f"S{i:02d}", i) for i in ids], "panel string, series_id string, x int")
 
 
-def test_only_touched_buckets_are_rewritten(spark, tmp_path):
+def test_only_touched_buckets_are_rewritten(spark, tmp_path, eighth):
     path = str(tmp_path / "t")
-    write_bucketed(_rows(spark, range(20)), path, "macro_observations", ["panel", "series_id"], n_buckets=8)
+    write_bucketed(_rows(spark, range(20)), path, "series_catalog", ["panel", "series_id"], part=eighth)
     changed = _rows(spark, [0]).withColumn("x", F.lit(100))
-    bucket = changed.select(bucket_of(["panel", "series_id"], 8)).collect()[0][0]
-    write_bucketed(changed, path, "macro_observations", ["panel", "series_id"], n_buckets=8, only=[bucket])
+    bucket = changed.select(eighth).collect()[0][0]
+    write_bucketed(changed, path, "series_catalog", ["panel", "series_id"], part=eighth, only=[bucket])
     got = {r["series_id"]: r["x"] for r in read_buckets(spark, path).collect()}
     same_bucket = {r["series_id"] for r in _rows(spark, range(20)).where(
-        bucket_of(["panel", "series_id"], 8) == bucket).collect()}
+        eighth == bucket).collect()}
     assert got["S00"] == 100
     assert set(got) == ({f"S{i:02d}" for i in range(20)} - same_bucket) | {"S00"}
 
 
-def test_an_emptied_bucket_is_replaced_only_with_markers(spark, tmp_path):
+def test_an_emptied_bucket_is_replaced_only_with_markers(spark, tmp_path, eighth):
     path = str(tmp_path / "t")
-    write_bucketed(_rows(spark, [1]), path, "macro_observations", ["panel", "series_id"], n_buckets=8)
-    bucket = _rows(spark, [1]).select(bucket_of(["panel", "series_id"], 8)).collect()[0][0]
+    write_bucketed(_rows(spark, [1]), path, "series_catalog", ["panel", "series_id"], part=eighth)
+    bucket = _rows(spark, [1]).select(eighth).collect()[0][0]
     empty = _rows(spark, []).limit(0)
-    write_bucketed(empty, path, "macro_observations", ["panel", "series_id"], n_buckets=8, only=[bucket])
+    write_bucketed(empty, path, "series_catalog", ["panel", "series_id"], part=eighth, only=[bucket])
     assert read_buckets(spark, path).count() == 1
-    write_bucketed(empty, path, "macro_observations", ["panel", "series_id"], n_buckets=8, only=[bucket],
+    write_bucketed(empty, path, "series_catalog", ["panel", "series_id"], part=eighth, only=[bucket],
                    keep_empty=True)
     assert read_buckets(spark, path).count() == 0
 

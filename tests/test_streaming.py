@@ -104,3 +104,29 @@ def test_streamed_sync_equals_one_sync(spark, tmp_path):
     status = {r["series_id"]: r["status"] for r in report.collect()}
     assert status == {"A": "ok", "B": "bad_date", "C": "http_error"}
     assert pl.payload_quarantine(pl.validate(payloads)).count() == 2
+
+
+def test_a_new_month_rewrites_only_its_year_and_a_replay_nothing(spark, tmp_path):
+    def files():
+        return {str(f): f.stat().st_mtime_ns for f in tmp_path.rglob("*.parquet")
+                if f.is_file() and "macro_observations" in str(f)}
+
+    def respond(number, days):  # responses made up for the test
+        at = dt.datetime(2026, 11, number)
+        body = json.dumps({"observations": [{"date": d, "value": "1"} for d in days]})
+        return spark.createDataFrame([
+            (10 * number, "P", "A", "series", None, None, at, 200, json.dumps({"seriess": [{"id": "A"}]})),
+            (10 * number + 1, "P", "A", "series/observations", None, None, at, 200, body)], schemas.PAYLOADS)
+
+    store, run = str(tmp_path), dt.datetime(2026, 12, 1)
+    days = ["2019-01-01", "2020-01-01", "2021-01-01"]
+    stream_sync.prepare(spark, store, spark.createDataFrame([], schemas.CATALOG), observations(spark, [("B", days[0], 0.0)]))
+    stream_sync.apply_batch(respond(1, days), store, run)
+    before = files()
+    stream_sync.apply_batch(respond(2, [*days, "2021-02-01"]), store, run)
+    after = files()
+    changed = [f for f in {**before, **after} if before.get(f) != after.get(f)]
+    assert changed and all("-2021" in f for f in changed)
+    assert stream_sync.synced_table(spark, store, "macro_observations").count() == 5
+    stream_sync.apply_batch(respond(2, [*days, "2021-02-01"]), store, run)
+    assert files() == after
