@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from panelcast.llm.license_signatures import NAMES_IN_CONTEXT, SENTENCES, SHORT_NAMES
+
 # Phrases whose every occurrence is reported, with their labels and keywords.
 BASE = [
     ("cc-by", "cc by", "cc by"),
@@ -74,9 +76,11 @@ _RULE = "place int, label string, keyword string, words string, confidence doubl
 
 
 def rules() -> list[tuple]:
-    """All rules in order: granted licences, bare names, then the base phrases."""
-    made = [(label, keyword, grant + words, confidence, False)
-            for (grant, confidence), (label, keyword, words) in product(GRANTS, LICENSES)]
+    """All rules in order: licence texts, names in context, granted licences, bare names, then the base phrases."""
+    made = [(label, keyword, words, 0.95, False) for label, keyword, words in SENTENCES]
+    made += [(*named, False) for named in NAMES_IN_CONTEXT]
+    made += [(label, keyword, f"{grant}(?:{words})", confidence, False)
+             for (grant, confidence), (label, keyword, words) in product(GRANTS, LICENSES + SHORT_NAMES)]
     made += [(label, keyword, words, 0.5, True) for label, keyword, words in BASE]
     return [(place, *rule) for place, rule in enumerate(made)]
 
