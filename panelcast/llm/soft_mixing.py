@@ -1,11 +1,13 @@
 """Mixing a corpus to target domain weights when documents belong to several domains.
 
 A naive Bayes classifier over hashed words, learned from a labelled table,
-gives each document a posterior over the domains.  Projected-gradient least
-squares then finds a rate for each document (how often it should appear), so
-that the expected tokens of every domain match its target.  Each gradient is
-one distributed aggregate with as many numbers as there are domains; a
-document's rate follows from its posterior and those gradients.
+gives each document a posterior over the domains.  Least squares with a lower
+bound then find a rate for each document (how often it should appear), so that
+the expected tokens of every domain match its target, or come as near as the
+documents allow.  The fit takes Newton steps on the dual problem, which has one
+unknown for each domain: its pull on the documents.  Each step is a distributed
+aggregate of a domains x domains matrix; a document's rate follows from its
+posterior and the pulls.
 
 Everything runs as DataFrame operations.  The classifier is fitted on at most
 ``SAMPLE_ROWS`` labelled documents, chosen by a hash of their id; posteriors,
@@ -19,6 +21,7 @@ everything belongs to one domain called ``unknown``.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +31,12 @@ SAMPLE_ROWS = 20_000
 WORD_BUCKETS = 4_096
 # A posterior weighs the average word as if the text had this many words, so long texts keep soft memberships.
 EVIDENCE_WORDS = 3
-# The fit ends when no domain's share is further off than this, or a round brings it no nearer.
+# The fit ends when no domain's share is further off than this, or where the least squares are reached:
+# no part of the gradient is above FLAT, or rounding hides any descent even at the shortest step.
 TOLERANCE = 1e-3
+FLAT = 1e-5
+SHORTEST_STEP = 1e-8
+TIE = 1e-6
 
 
 def _words(docs: DataFrame, *keep: str) -> DataFrame:
@@ -82,35 +89,64 @@ def document_rates(posteriors: DataFrame, domains: list[str], weights: dict[str,
     or grows as far as ``least_rate`` needs: a least rate of 1 only repeats
     documents and drops none.
     """
-    p = [F.col("posterior")[i] for i in range(len(domains))]
-
-    def shares(rate: Column) -> list[float]:
-        row = posteriors.select("n_tokens", "posterior", rate.alias("rate")).agg(
-            F.sum("n_tokens"), *[F.sum(F.col("n_tokens") * F.col("rate") * x) for x in p]).first()
-        return [(x or 0.0) / (row[0] or 1) for x in row[1:]]
-
-    present = shares(F.lit(1.0))
+    n_domains = len(domains)
+
+    least = F.lit(float(least_rate))
+
+    def unbounded(pull: np.ndarray) -> Column:
+        return F.lit(1.0) - sum((F.col("posterior")[i] * F.lit(float(x)) for i, x in enumerate(pull)), F.lit(0.0))
+
+    def rate(pull: np.ndarray) -> Column:
+        return F.greatest(least, unbounded(pull))
+
+    def measure(pull: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+        """Domain shares under these rates, how they answer to ``pull``, and the dual's part that depends on documents."""
+        rated = posteriors.select("n_tokens", "posterior", unbounded(pull).alias("free"), rate(pull).alias("rate"))
+        part = F.col("n_tokens") * F.col("p")
+        moves = F.when(F.col("free") > least, part).otherwise(F.lit(0.0))
+        rows = rated.select("*", F.posexplode("posterior").alias("i", "p")).groupBy("i").agg(
+            F.sum(part).alias("all"), F.sum(part * F.col("rate")).alias("share"),
+            F.sum(part * F.col("rate") * (F.col("free") - F.col("rate") / 2)).alias("dual"),
+            F.array(*[F.sum(moves * F.col("posterior")[j]) for j in range(n_domains)]).alias("answer")).collect()
+        total = sum(r["all"] or 0.0 for r in rows) or 1.0
+        share, answer = np.zeros(n_domains), np.zeros((n_domains, n_domains))
+        for r in rows:
+            share[r["i"]], answer[r["i"]] = (r["share"] or 0.0) / total, np.array(r["answer"], float) / total
+        return share, answer, sum(r["dual"] or 0.0 for r in rows) / total
+
+    pull = np.zeros(n_domains)
+    share, answer, dual = measure(pull)
+    present = share / max(1.0, least_rate)
+    if not present.any():
+        return posteriors.withColumn("rate", rate(pull))
     if weights is None:
-        wanted = [x ** flatten if x > 0 else 0.0 for x in present] if flatten is not None else [1.0] * len(domains)
+        wanted = np.array([x ** flatten if x > 0 else 0.0 for x in present]) if flatten is not None else np.ones(n_domains)
     else:
-        wanted = [weights.get(d, 0.0) for d in domains]
-    target = [w / (sum(wanted) or 1) for w in wanted]
+        wanted = np.array([weights.get(d, 0.0) for d in domains], float)
+    target = wanted / (wanted.sum() or 1)
     if least_rate > 0:
-        grow = max([1.0, *(least_rate * x / t for x, t in zip(present, target, strict=True) if t > 0)])
-        target = [grow * t for t in target]
-
-    def gap(shares_now: list[float]) -> float:
-        return max((abs(x - t) for x, t in zip(shares_now, target, strict=True)), default=0.0)
-
-    rate, now, last = F.lit(1.0), present, float("inf")
-    while gap(now) > TOLERANCE and last - gap(now) > TOLERANCE:
-        last = gap(now)
-        # Squares are weighted by 1 / present share; the gradient's steepest slope is then at most one.
-        gradient = [(x - t) / max(s, 1e-9) for x, t, s in zip(now, target, present, strict=True)]
-        slope = sum((x * F.lit(g) for x, g in zip(p, gradient, strict=True)), F.lit(0.0))
-        rate = F.greatest(F.lit(float(least_rate)), rate - slope)
-        now = shares(rate)
-    return posteriors.withColumn("rate", rate)
+        target = target * max([1.0, *(least_rate * x / t for x, t in zip(present, target, strict=True) if t > 0)])
+
+    # Squares are weighted by 1 / present share; TIE keeps rates near 1 where the targets leave a choice.
+    tie = TIE * np.maximum(present, 1e-9)
+    value = dual + target @ pull
+    while np.abs(share - target).max() > TOLERANCE:
+        gradient = target + tie * pull - share
+        if np.abs(gradient).max() <= FLAT:
+            break
+        step = -np.linalg.solve(answer + np.diag(tie), gradient)
+        size = 1.0
+        while True:
+            tried = pull + size * step
+            share, answer, dual = measure(tried)
+            lower = dual + target @ tried + tie @ tried ** 2 / 2
+            if lower <= value + 1e-4 * size * (gradient @ step) or size < SHORTEST_STEP:
+                break
+            size /= 2
+        if size < SHORTEST_STEP:
+            break
+        pull, value = tried, lower
+    return posteriors.withColumn("rate", rate(pull))
 
 
 def mix_documents(docs: DataFrame, labelled: DataFrame, weights: dict[str, float] | None = None,

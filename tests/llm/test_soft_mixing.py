@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,6 +26,27 @@ def test_expected_tokens_meet_the_targets(spark, weights):
     assert mixed.where("rate < 0 or abs(copies - rate) >= 1").count() == 0
 
 
+def fitted(spark, sizes, own, weights):
+    """Posteriors, rates and resulting shares of domains with so many documents, each mostly about its own domain."""
+    n = len(sizes)
+    rows = [(100, [own if i == d else (1 - own) / (n - 1) for i in range(n)]) for d, size in enumerate(sizes) for _ in range(size)]
+    posteriors = spark.createDataFrame(rows, "n_tokens long, posterior array<double>")
+    found = sm.document_rates(posteriors, [f"d{i}" for i in range(n)], weights).collect()
+    p, rate = np.array([r["posterior"] for r in found]), np.array([r["rate"] for r in found])
+    return p, rate, rate @ p / len(rate)
+
+
+def test_a_dominant_domain_meets_its_target(spark):
+    _, rate, shares = fitted(spark, [970, 10, 10, 10], 0.975, None)
+    assert rate.min() >= 0 and np.abs(shares - 0.25).max() <= sm.TOLERANCE
+
+
+def test_targets_out_of_reach_are_met_as_nearly_as_possible(spark):
+    p, rate, shares = fitted(spark, [50, 30, 20], 0.8, {"d0": 1.0})
+    slope = p @ ((shares - [1.0, 0.0, 0.0]) / p.mean(axis=0))
+    assert np.abs(slope[rate > 0]).max() < 1e-3 and slope.min() > -1e-3  # no rate can change for the better
+
+
 def test_a_least_rate_of_one_drops_nothing(spark):
     mixed = sm.mix_documents(*corpus(spark), flatten=0.5, least_rate=1.0)
     rates = {r["domain"]: r["r"] for r in mixed.groupBy("domain").agg(F.avg("rate").alias("r")).collect()}
