@@ -1,7 +1,7 @@
 """Finding and masking personal data by anchor expansion.
 
 An Aho-Corasick automaton walks each text once and stops only at anchors:
-at-signs, plus signs, digits, ``://`` and account cues such as "IBAN".  At
+at-signs, plus signs, digits, ``://`` and cues such as "IBAN" or "passport".  At
 each anchor a small deterministic parser expands to the left and right,
 fixes the boundaries and validates what it found.
 
@@ -10,7 +10,11 @@ Kinds, in the order they are listed:
 * ``email``, ``ip`` (parts up to 255), ``card`` (16 to 19 digits passing the
   Luhn test) and ``phone`` (``+`` and 8 to 15 digits);
 * ``login``: the ``user:password`` part of an address with a scheme;
-* ``iban``: an account number after its cue, with valid check digits.
+* ``iban``: an account number after its cue, with valid check digits;
+* ``account``, ``routing``, ``social`` and ``passport``: account, bank routing,
+  social security and passport numbers after their English, German, French or
+  Spanish cues, in the forms of those countries and with valid check digits
+  where the form has any.
 
 Matches of one kind never overlap and are taken leftmost first; one that
 fails its validation is dropped.  Offsets are code points, the end is
@@ -28,7 +32,7 @@ from pyspark.sql import functions as F
 
 from panelcast.session import ship_library
 
-KINDS = ("email", "ip", "card", "phone", "login", "iban")
+KINDS = ("email", "ip", "card", "phone", "login", "iban", "account", "routing", "social", "passport")
 SPANS = "array<struct<kind:string,start:int,stop:int>>"
 
 _DIGITS = re.compile(r"[0-9]+")
@@ -39,6 +43,25 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOGIN = re.compile(r"[^\s/?#@:]+:[^\s/?#@]+(?=@)")
 _IBAN = re.compile(r"[ :#.-]{0,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})")
+# Words that announce a number.  They are looked for in lower case, in capitals and with capital initials.
+_CUES = {
+    "iban": ["iban"],
+    "account": ["account", "acct", "kontonummer", "konto-nr", "numéro de compte", "numero de compte", "número de cuenta",
+                "numero de cuenta", "cuenta bancaria", "compte bancaire"],
+    "routing": ["routing", "aba", "sort code", "bankleitzahl", "blz"],
+    "social": ["ssn", "social security", "sozialversicherungsnummer", "rentenversicherungsnummer", "sécurité sociale",
+               "securite sociale", "seguridad social"],
+    "passport": ["passport", "reisepass", "reisepassnummer", "passnummer", "passeport", "pasaporte"],
+}
+# What may stand between a cue and its number: "number", "is" and a few signs.
+_GAP = re.compile(r"(?:[ -]?(?:numbers?|num|nummer|no|nr|numéro|numero|número|n[°º])\b\.?|[ ]?n[°º])?"
+                  r"(?: (?:is|ist|lautet|est|es))?[ \t:#=.-]{0,3}", re.IGNORECASE)
+_NUMBERS = {
+    "account": re.compile(r"[0-9](?:[ -]?[0-9]){5,19}(?![0-9A-Za-z])"),
+    "routing": re.compile(r"[0-9](?:[ -]?[0-9]){5,8}(?![0-9A-Za-z])"),
+    "social": re.compile(r"(?:[0-9]{2} ?[0-9]{6} ?[A-Z] ?[0-9]{3}|[0-9](?:[ -]?[0-9AB]){8,14})(?![0-9A-Za-z])"),
+    "passport": re.compile(r"(?=(?:[A-Z]*[0-9]){4})[A-Z0-9]{8,9}(?![0-9A-Za-z])"),
+}
 
 
 @lru_cache(maxsize=1)
@@ -46,9 +69,12 @@ def _anchors():
     import ahocorasick
 
     automaton = ahocorasick.Automaton()
-    for word, kind in [("@", "at"), ("+", "plus"), ("://", "scheme"), ("IBAN", "iban"), ("iban", "iban"),
-                       ("Iban", "iban"), *((d, "digit") for d in "0123456789")]:
-        automaton.add_word(word, kind)
+    for word, kind in [("@", "at"), ("+", "plus"), ("://", "scheme"), *((d, "digit") for d in "0123456789")]:
+        automaton.add_word(word, (kind, 1))
+    for kind, cues in _CUES.items():
+        for cue in cues:
+            for word in {cue, cue.upper(), cue.capitalize(), cue.title()}:
+                automaton.add_word(word, (kind, len(word)))
     automaton.make_automaton()
     return automaton
 
@@ -75,11 +101,49 @@ def _iban_end(text: str, start: int, stop: int) -> int | None:
     return None
 
 
+def _is_routing(number: str) -> bool:
+    """Nine digits with the American check sum, a German bank code of eight, or a British sort code of six."""
+    if len(number) == 9:
+        return sum(int(d) * w for d, w in zip(number, (3, 7, 1) * 3, strict=True)) % 10 == 0 and int(number) > 0
+    return len(number) == 8 and number[0] not in "09" or len(number) == 6
+
+
+def _is_social(number: str) -> bool:
+    """An American, German, French or Spanish social security number."""
+    if len(number) == 9 and number.isdigit():
+        return number[:3] not in ("000", "666") and number[0] != "9" and number[3:5] != "00" and number[5:] != "0000"
+    if len(number) == 12 and number[8].isalpha():
+        digits = f"{number[:8]}{ord(number[8]) - 64:02}{number[9:11]}"
+        products = [int(d) * w for d, w in zip(digits, (2, 1, 2, 5, 7, 1, 2, 1, 2, 1, 2, 1), strict=True)]
+        return sum(p // 10 + p % 10 for p in products) % 10 == int(number[11])
+    if len(number) == 15:
+        # Corsican departments have a letter.
+        plain = number[:5] + number[5:7].replace("2A", "19").replace("2B", "18") + number[7:]
+        return plain.isdigit() and 97 - int(plain[:13]) % 97 == int(plain[13:])
+    if len(number) == 12 and number.isdigit():
+        # A serial below ten million is added to the province without its leading zero.
+        serial = int(number[2:10])
+        whole = int(number[:10]) if serial >= 10_000_000 else int(number[:2]) * 10_000_000 + serial
+        return whole % 97 == int(number[10:])
+    return False
+
+
+_VALID = {"routing": _is_routing, "social": _is_social}
+
+
+def _cued_number(text: str, kind: str, at: int) -> tuple[int, int] | None:
+    """Start and end of the number of this kind that a cue ending before ``at`` announces."""
+    start = _GAP.match(text, at).end()
+    if not (m := _NUMBERS[kind].match(text, start)):
+        return None
+    return m.span() if kind not in _VALID or _VALID[kind](re.sub("[ -]", "", m[0])) else None
+
+
 def find_spans(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, stop) of all personal data in ``text``, by kind as listed, then start."""
     found: dict[str, list[tuple[int, int]]] = {kind: [] for kind in KINDS}
     email_end = ip_end = card_end = run_end = 0
-    for last, anchor in _anchors().iter(text):
+    for last, (anchor, length) in _anchors().iter(text):
         if anchor == "digit":
             if last < run_end:
                 continue
@@ -106,8 +170,13 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
         elif anchor == "scheme":
             if m := _LOGIN.match(text, last + 1):
                 found["login"].append(m.span())
-        elif (m := _IBAN.match(text, last + 1)) and (stop := _iban_end(text, m.start(1), m.end(1))):
-            found["iban"].append((m.start(1), stop))
+        elif anchor == "iban":
+            if (m := _IBAN.match(text, last + 1)) and (stop := _iban_end(text, m.start(1), m.end(1))):
+                found["iban"].append((m.start(1), stop))
+        elif last < length or not text[last - length].isalnum():
+            span = _cued_number(text, anchor, last + 1)
+            if span and span not in found[anchor]:
+                found[anchor].append(span)
     return [(kind, *span) for kind in KINDS for span in found[kind]]
 
 

@@ -44,6 +44,30 @@ def test_accounts_and_logins_are_validated():
     assert pd.mask("see https://joe:secret@host/x or https://host/y") == "see https://<LOGIN>@host/x or https://host/y"
 
 
+def test_numbers_after_their_cues_are_masked():
+    # Made up for the test or taken from published examples of the formats.
+    for text, masked in {
+        "Account number: 12345678, thanks": "Account number: <ACCOUNT>, thanks",
+        "my account no. is 0012-345678": "my account no. is <ACCOUNT>",
+        "Kontonummer 1234567890": "Kontonummer <ACCOUNT>",
+        "numéro de compte : 12345678901": "numéro de compte : <ACCOUNT>",
+        "Número de cuenta: 1234567890": "Número de cuenta: <ACCOUNT>",
+        "Routing number 021000021": "Routing number <ROUTING>",
+        "BLZ 37040044": "BLZ <ROUTING>",
+        "SSN: 219-09-9999.": "SSN: <SOCIAL>.",
+        "Social Security Number 219 09 9999": "Social Security Number <SOCIAL>",
+        "Sozialversicherungsnummer: 15 070649 C 103": "Sozialversicherungsnummer: <SOCIAL>",
+        "sécurité sociale n° 2 55 08 14 168 025 38": "sécurité sociale n° <SOCIAL>",
+        "Passport No: 123456789": "Passport No: <PASSPORT>",
+        "Reisepassnummer C01X00T47": "Reisepassnummer <PASSPORT>",
+        "pasaporte número AAA123456": "pasaporte número <PASSPORT>",
+    }.items():
+        assert pd.mask(text) == masked
+    for text in ["Routing number 021000022", "SSN: 000-12-3456", "on account of 12345678 people", "lessn 219-09-9999",
+                 "PASSPORT RENEWALS", "account 2024"]:
+        assert pd.mask(text) == text
+
+
 def test_odd_documents(spark):
     docs = odd_documents(spark, "found", "spans")
     rows = docs.select("doc_id", "text", pd.personal_spans(spark, F.col("text")).alias("s"), pd.masked_text(spark, F.col("text")).alias("m")).collect()
