@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm import byte_bpe, personal_data, quality_model, queries, simhash_groups, soft_mixing
-from panelcast.session import checkpoint_root
+from panelcast.session import checkpoint_root, reliable_checkpoint
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 # Languages are mixed by their present share to this power, which lifts the smaller ones a little.
@@ -28,15 +28,16 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: that with the smallest id.
+    """One row of each group of near-duplicates: that with the smallest id, or any if none has one.
 
-    Rows repeating an id are one document; rows without id are all kept.
+    Rows are told apart by a key of their own, so different texts sharing an id all stay.
     """
-    groups = simhash_groups.near_duplicate_groups(docs)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("kept_id")).distinct()
-    own = docs.select(*COLUMNS)
-    kept = own.join(first, F.col("doc_id") == F.col("kept_id"), "left_semi").dropDuplicates(["doc_id"])
-    return kept.union(own.where("doc_id is null"))
+    keyed = reliable_checkpoint(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row_key")), "keyed-documents")
+    groups = simhash_groups.near_duplicate_groups(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    order = F.struct(F.col("own_id").isNull().alias("without_id"), "own_id", "row_key")
+    first = (keyed.select("row_key", F.col("doc_id").alias("own_id")).join(groups, F.col("row_key") == F.col("doc_id"))
+             .groupBy("component_id").agg(F.min(order)["row_key"].alias("kept_key")))
+    return keyed.join(first, F.col("row_key") == F.col("kept_key"), "left_semi").select(*COLUMNS)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

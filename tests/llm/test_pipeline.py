@@ -28,3 +28,13 @@ def test_each_stage_takes_odd_documents(spark):
             assert bool(rows) == bool(docs.count())
     kept = corpus_pipeline.drop_near_copies(spark, odd_documents(spark), "").select(F.col("doc_id")).collect()
     assert sorted(r[0] or 0 for r in kept) == [0, 1, 4, 5, 6, 8]
+
+
+def test_near_copies_are_told_by_text_not_by_id(spark):
+    # Made up for the test: two texts share an id, and copies of a text have none.
+    rows = [(1, "the harbour was quiet before the boats came in"), (1, "seven engines were tested in the old hall today"),
+            (None, "nobody had written down where this letter came from"), (None, "nobody had written down where this letter came from"),
+            (None, "the harbour was quiet before the boats came in")]
+    docs = spark.createDataFrame([(i, t, "en", "a", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "").select("doc_id", "text").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted({rows[0], rows[1], rows[2]}, key=str)
