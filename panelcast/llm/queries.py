@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import byte_bpe, kd_shards, license_rules, personal_data, quality_model, simhash_groups, soft_mixing
-from panelcast.llm import vector_index
+from panelcast.llm import byte_bpe, kd_shards, license_rules, personal_data, quality_model, set_similarity, simhash_groups
+from panelcast.llm import soft_mixing, token_alignment, vector_index
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+BYTE_LEVEL_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 SHARDS = 16
 BASE_KINDS = ("email", "ip", "card", "phone")
 
@@ -92,3 +93,15 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash and the component of near-duplicates it belongs to."""
     return simhash_groups.near_duplicate_groups(_table(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, and how usual its links are in the corpus."""
+    scored = token_alignment.aligned_documents(_table(spark, folder, "documents"), BYTE_LEVEL_FILE, PIECE_FILE)
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of documents with mostly the same word pairs that each document belongs to; one of each is kept."""
+    return set_similarity.similar_groups(_table(spark, folder, "documents")).select(
+        "doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
