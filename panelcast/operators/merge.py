@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from panelcast import schemas
 from panelcast.functions.expressions import latest_row_order, prefer_latest
+from panelcast.functions.joins import broadcast_if_small
 
 
 class DuplicateKeyError(ValueError):
@@ -116,8 +117,12 @@ def revision_report(stored: DataFrame, batch: DataFrame) -> DataFrame:
     ``change`` is ``revised`` (both values present and different), ``missing``
     (a stored value turns NULL), ``restored`` (a stored NULL gets a value) or
     ``new`` (a key not stored yet).  Unchanged keys are left out.  Stored rows
-    are first reduced to one per key, as the upsert does.
+    are first reduced to one per key, as the upsert does; those of other series
+    and of dates outside a series' batch are left out before that.
     """
+    spans = batch.groupBy("panel", "series_id").agg(F.min("date").alias("_from"), F.max("date").alias("_to"))
+    stored = (stored.join(broadcast_if_small(spans), ["panel", "series_id"])
+              .where(F.col("date").between(F.col("_from"), F.col("_to"))).select(*stored.columns))
     current = latest_observations(stored).select(
         *OBSERVATION_KEY, F.col("value").alias("old_value"), F.lit(True).alias("_stored"))
     joined = batch.select(*OBSERVATION_KEY, F.col("value").alias("new_value")) \

@@ -62,9 +62,11 @@ def nightly_update(spark: SparkSession, tables_dir: str, run_ts: up.RunTs = DEFA
     kept = Warehouse(root)
     payloads = given.read(spark, "api_payloads")
     validated = reliable_checkpoint(pl.validate(payloads), "validated_responses")
-    before = kept if up.table_exists(spark, kept.path("macro_observations")) else given
+    batch = reliable_checkpoint(sy.observation_batch(validated), "observations")
+    exists = up.table_exists(spark, kept.path("macro_observations"))
+    before = up.observations_near(spark, root, batch) if exists else given.observations(spark)
     changes = reliable_checkpoint(
-        mg.revision_report(before.observations(spark), sy.observation_batch(validated)).groupBy("panel").agg(
+        mg.revision_report(before, batch).groupBy("panel").agg(
             F.count_if(F.col("change") == "new").alias("observations_new"),
             F.count_if(F.col("change") != "new").alias("observations_changed")), "changes")
     sy.apply_responses(spark, payloads, validated, root, f"{root}/quarantine.parquet", run_ts,

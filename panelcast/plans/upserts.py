@@ -7,6 +7,8 @@ number of buckets when a table is first written; later runs find it there.  A
 store that has no such table yet is seeded from ``base``, when given (for
 instance a snapshot in another folder), even if the batch is empty;
 afterwards ``base`` is not read again, so repeated runs build on each other.
+A first write that was stopped counts as none: the next run starts from
+``base`` again.
 
 Each job returns the table as read back after the write, so the result
 reflects what was committed.
@@ -24,9 +26,9 @@ from panelcast.operators import features as feat
 from panelcast.operators import merge as mg
 from panelcast.operators.align import month_bounds
 from panelcast.session import scratch
-from panelcast.sources.store import layout_of, read_raw, rows_in, write_bucketed
+from panelcast.sources.store import create_table, is_whole, layout_of, parts_of, read_raw, rows_in, write_bucketed
 from panelcast.sources.tables import read_table
-from panelcast.sources.warehouse import Warehouse
+from panelcast.sources.warehouse import Warehouse, buckets_for
 
 log = logging.getLogger(__name__)
 
@@ -57,21 +59,30 @@ def upsert_counted(spark: SparkSession, store: str, table: str, batch: DataFrame
     with scratch(spark) as keep:
         batch = keep(batch, "batch")
         stored = read_raw(spark, path)
+        if stored is None and base is not None and n_buckets is None:
+            n_buckets = buckets_for(table, base)
         part = layout_of(stored, table, n_buckets)
         rows, only = mg.assert_unique(batch, key, part)
-        if stored is None and base is not None:
-            write_bucketed(merge_fn(base, batch, ts), path, table, key, part=part)
+        schema = schemas.TABLE_SCHEMAS[table]
+        if not table_exists(spark, path):
+            if rows or base is not None:
+                start = spark.createDataFrame([], schema) if base is None else base
+                create_table(merge_fn(start, batch, ts), path, table, key, part)
         elif rows:
-            schema = schemas.TABLE_SCHEMAS[table]
-            old = spark.createDataFrame([], schema) if stored is None else rows_in(stored, schema, only)
-            write_bucketed(merge_fn(old, batch, ts), path, table, key, part=part, only=only)
+            write_bucketed(merge_fn(rows_in(stored, schema, only), batch, ts), path, table, key, part=part, only=only)
     log.info("upserted %d rows into %s", rows, table)
     return rows, read_table(spark, path, table)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table can be read at ``path``."""
-    return read_raw(spark, path) is not None
+    """Whether a whole Parquet table can be read at ``path``."""
+    return is_whole(spark, path) and read_raw(spark, path) is not None
+
+
+def observations_near(spark: SparkSession, store: str, batch: DataFrame) -> DataFrame:
+    """The stored observations of the parts that ``batch`` touches."""
+    raw = read_raw(spark, Warehouse(store).path("macro_observations"))
+    return rows_in(raw, schemas.OBSERVATIONS, parts_of(batch, layout_of(raw, "macro_observations")))
 
 
 def refresh_features(spark: SparkSession, obs: DataFrame, store: str, run_ts: RunTs,

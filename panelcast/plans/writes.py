@@ -39,8 +39,9 @@ def upsert_series(spark: SparkSession, tables_dir: str, run_ts: up.RunTs = DEFAU
                   store: str | None = None) -> DataFrame:
     """Merge the parsed metadata of the landed responses into the catalog."""
     wh = Warehouse(tables_dir)
+    latest = ["fetched_at", "response_id"]
     batch = sy.one_per_catalog_id(
-        pl.parse_series_metadata(wh.read(spark, "api_payloads"), ["fetched_at"]), "fetched_at")
+        pl.parse_series_metadata(wh.read(spark, "api_payloads"), latest), latest)
     return up.upsert(spark, _store(spark, store, "upsert_series"), "series_catalog", batch, run_ts,
                      base=wh.read(spark, "series_catalog"))
 
@@ -60,7 +61,7 @@ def revision_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     wh = Warehouse(tables_dir)
     validated = reliable_checkpoint(pl.validate(wh.read(spark, "api_payloads")), "validated_responses")
-    return report(wh.observations(spark), sy.observation_batch(validated))
+    return report(wh.observations(spark), reliable_checkpoint(sy.observation_batch(validated), "observations"))
 
 
 def upsert_features(spark: SparkSession, tables_dir: str, run_ts: up.RunTs = DEFAULT_RUN_TS,
@@ -93,7 +94,7 @@ def payload_quarantine(spark: SparkSession, tables_dir: str, store: str | None =
     payloads = Warehouse(tables_dir).read(spark, "api_payloads")
     validated = reliable_checkpoint(pl.validate(payloads), "validated_responses")
     folder = f"{_store(spark, store, 'quarantine')}/quarantine.parquet"
-    pl.quarantined_responses(payloads, validated, include_applied=True).write.mode("overwrite").parquet(folder)
+    sy.quarantine(pl.quarantined_responses(payloads, validated, include_applied=True), folder)
     return pl.payload_quarantine(validated)
 
 

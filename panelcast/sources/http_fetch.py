@@ -14,7 +14,9 @@ The transport is replaceable: ``HttpTransport`` talks to the service,
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import http.client
 import json
 import os
 import urllib.error
@@ -53,11 +55,14 @@ class HttpTransport:
         url = f"{self.base_url.rstrip('/')}/{endpoint}?{query}"
         try:
             with urllib.request.urlopen(url, timeout=self.timeout) as resp:
-                return resp.status, resp.read().decode("utf-8")
+                return resp.status, resp.read().decode("utf-8", "replace")
         except urllib.error.HTTPError as err:
-            return err.code, err.read().decode("utf-8", "replace")
-        except OSError as err:  # a timeout or no connection; the sync reports the series as failed
-            return 0, json.dumps({"error_message": str(err)})
+            with contextlib.suppress(OSError, http.client.HTTPException):  # the status counts, whatever became of the body
+                return err.code, err.read().decode("utf-8", "replace")
+            return err.code, json.dumps({"error_message": str(err)})
+        except (OSError, http.client.HTTPException) as err:
+            # A timeout, no connection or a body cut off; the sync reports the series as failed.
+            return 0, json.dumps({"error_message": f"{type(err).__name__}: {err}"})
 
 
 @dataclass(frozen=True)

@@ -4,9 +4,13 @@ A table folder is a Parquet dataset partitioned by ``bucket`` (a hash of
 the key's leading columns, see ``warehouse.BUCKET_KEYS``), each bucket
 sorted by key.  An upsert reads the buckets its batch touches, merges and
 overwrites just those partitions (dynamic partition overwrite).  Spark
-stages the new files and swaps partitions at job commit, so a failed or
-killed job leaves the table as it was and a rerun gives the same table.
-Observations are divided by year as well, so new rows don't rewrite old years.
+stages the new files and moves finished partitions into place one at a time
+at job commit.  A job killed before that leaves the table as it was; one
+killed during it leaves some partitions updated, and a rerun updates the
+rest.  The write that creates a table is marked when it begins and when it
+ends (``create_table``), so that a table left incomplete isn't taken for a
+whole one but written again.
+Observations are divided by date as well, so new rows don't rewrite old years.
 """
 
 from __future__ import annotations
@@ -32,11 +36,13 @@ def layout_of(stored: DataFrame | None, table: str, n_buckets: int | None = None
     row = None if stored is None else stored.select("bucket").first()
     if row is None:
         return part_of(table, n_buckets)
-    return part_of(table, int(row["bucket"].split("of")[1].split("-")[0]))
+    bucket, _, span = row["bucket"].partition("-")
+    return part_of(table, int(bucket.split("of")[1]), single_years=bool(span) and not span.startswith("from"))
 
 
 def write_bucketed(df: DataFrame, path: str, table: str, key: list[str],
-                   only: list | None = None, keep_empty: bool = False, part: Column | None = None) -> None:
+                   only: list | None = None, keep_empty: bool = False, part: Column | None = None,
+                   vacated: list | None = None) -> None:
     """Overwrite the buckets of ``df`` at ``path`` (all of them, or those in ``only``).
 
     ``part`` is the layout, by default that of a new table with the usual bucket count.
@@ -45,18 +51,18 @@ def write_bucketed(df: DataFrame, path: str, table: str, key: list[str],
     rewrite can leave a bucket of ``only`` without rows (a row moved or was
     withdrawn), ``keep_empty`` adds one marker row per rewritten bucket, with
     every column NULL, so the bucket is still replaced; readers skip rows
-    without a panel.
+    without a panel.  ``vacated`` names further buckets to replace in that way.
     """
     if only is not None and not only:
         return
     out = df.withColumn("bucket", part_of(table) if part is None else part)
     if only is not None:
         out = out.where(F.col("bucket").isin(only))
-        if keep_empty:
-            spark = df.sparkSession
-            marks = spark.createDataFrame([(b,) for b in only], "bucket string")
-            nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields]
-            out = out.unionByName(marks.select(*nulls, "bucket"))
+    marked = (only or [] if keep_empty else []) + (vacated or [])
+    if marked:
+        marks = df.sparkSession.createDataFrame([(b,) for b in marked], "bucket string")
+        nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields]
+        out = out.unionByName(marks.select(*nulls, "bucket"))
     # Rebalance (not repartition) by bucket: adaptive execution splits a
     # bucket that is too large for one task into several files and merges
     # small ones, so a hot bucket never lands on a single writer.
@@ -65,6 +71,41 @@ def write_bucketed(df: DataFrame, path: str, table: str, key: list[str],
         .partitionBy("bucket").parquet(path))
 
 
+def _marker(spark: SparkSession, path: str, name: str):
+    """A file beside a table's parts that readers ignore, with its file system."""
+    file = spark._jvm.org.apache.hadoop.fs.Path(path, name)
+    return file.getFileSystem(spark._jsc.hadoopConfiguration()), file
+
+
+def _has_marker(spark: SparkSession, path: str, name: str) -> bool:
+    files, file = _marker(spark, path, name)
+    return files.exists(file)
+
+
+def _set_marker(spark: SparkSession, path: str, name: str) -> None:
+    files, file = _marker(spark, path, name)
+    files.create(file, True).close()
+
+
+def create_table(df: DataFrame, path: str, table: str, key: list[str], part: Column) -> None:
+    """Write a table that does not exist yet, or that a stopped first write left incomplete.
+
+    Of the latter nothing remains: its parts are replaced, or emptied if
+    ``df`` has no rows for them.
+    """
+    spark = df.sparkSession
+    _set_marker(spark, path, "_first_write_begun")
+    left = read_raw(spark, path)
+    parts = [] if left is None else [r["bucket"] for r in left.select("bucket").distinct().collect()]
+    write_bucketed(df, path, table, key, part=part, vacated=parts)
+    _set_marker(spark, path, "_first_write_ended")
+
+
+def is_whole(spark: SparkSession, path: str) -> bool:
+    """Whether no first write of the table at ``path`` was stopped before its end."""
+    return not _has_marker(spark, path, "_first_write_begun") or _has_marker(spark, path, "_first_write_ended")
+
+
 def new_job_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job's output under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/panelcast/{name}-{uuid.uuid4().hex[:12]}"

@@ -100,14 +100,14 @@ def apply_batch(batch: DataFrame, store: str, run_ts: str | dt.datetime, n_bucke
         after = keep(pl.validate_checked(series, new.drop("body")), "after")
 
         # A catalog id may differ from the requested one and have several requests, so each request's row is kept.
-        was, now = (pl.metadata_rows(v.where("apply"), extra=["meta_fetched_at"]) for v in (before, after))
+        was, now = (pl.metadata_rows(v.where("apply"), extra=batch_sync.LATEST_METADATA) for v in (before, after))
         catalog = read_raw(spark, wh.path("series_catalog"))
         by_id = layout_of(catalog, "catalog_rows", n_buckets)
         ids = parts_of(was.unionByName(now), by_id)
         rows = keep(_not_of(series, stored("catalog_rows", now.schema, ids)).unionByName(now), "catalog_rows")
         replace("catalog_rows", rows, ["panel", "catalog_id"], ids, by_id)
         merged = mg.merge_catalog(stored("base_catalog", schemas.CATALOG, ids),
-                                  batch_sync.one_per_catalog_id(rows, "meta_fetched_at"), ts)
+                                  batch_sync.one_per_catalog_id(rows, batch_sync.LATEST_METADATA), ts)
         replace("series_catalog", merged, mg.CATALOG_KEY, ids, layout_of(catalog, "series_catalog", n_buckets))
 
         # Responses repeat long histories; only years in which a row changed are written.

@@ -1,6 +1,8 @@
 """Stores that outlive one run, and calendars with long gaps."""
 
 import datetime as dt
+import http.client
+import io
 import json
 import urllib.request
 
@@ -9,10 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast import schemas
-from panelcast.operators import extract
+from panelcast.operators import extract, var
 from panelcast.operators import features as feat
 from panelcast.operators.var import fit_panel
-from panelcast.plans import upserts, views, writes
+from panelcast.plans import maintenance, upserts, views, writes
 from panelcast.sources import payloads as pl
 from panelcast.sources.http_fetch import HttpTransport
 from tests.conftest import tables_dir
@@ -79,6 +81,12 @@ def test_a_variable_constant_until_its_last_month_is_fitted():
     assert fit_panel(y, list("abcdef"))[-1]["status"] == "singular"
 
 
+def test_orders_are_scored_even_if_the_chosen_one_cannot_be_fitted(monkeypatch):
+    monkeypatch.setattr(var, "fit_order", lambda y, p: None)
+    out = fit_panel(np.random.default_rng(1).normal(size=(300, 6)), list("abcdef"))
+    assert [r["kind"] for r in out] == ["order"] * 13 + ["model"] and out[-1]["status"] == "singular"
+
+
 # Made up for the test: bodies that a lenient parser would take.
 @pytest.mark.parametrize("body", ['{"seriess": []} trailing', "{'seriess': []}", '{"seriess": []}{"seriess": []}', '{"seriess": []}, {}', '{"seriess": NaN}'])
 def test_only_valid_json_is_decoded(spark, body):
@@ -117,6 +125,41 @@ def test_requests_carry_only_what_the_service_knows(monkeypatch):
         HttpTransport("https://example.org/api", "")
 
 
+@pytest.mark.parametrize("answer", [http.client.IncompleteRead(b"{"), http.client.BadStatusLine("?"), ConnectionResetError("reset"), b"\xff{}"])
+def test_a_broken_response_becomes_a_failed_row(monkeypatch, answer):
+    class Response(io.BytesIO):
+        status = 200
+
+        def read(self):
+            if isinstance(answer, Exception):
+                raise answer
+            return answer
+
+    monkeypatch.setattr(urllib.request, "urlopen", lambda url, timeout: Response())
+    status, body = HttpTransport("https://example.org/api", "a-test-key").get("series", {"series_id": "DGS10"})
+    assert status == (0 if isinstance(answer, Exception) else 200) and isinstance(body, str)
+
+
+def test_every_run_adds_to_the_quarantine(spark, tmp_path):
+    store, old = str(tmp_path / "store"), observations(spark, [("DGS2", "2019-01-01", 1.0)])
+    failed = _responses(spark, "2020-01-01", "1", status=500)
+    other = failed.withColumn("series_id", F.lit("DGS2")).withColumn("response_id", F.col("response_id") + 10)
+    for name, responses in (("a", failed), ("b", other), ("c", other)):
+        maintenance.nightly_update(spark, _folder(spark, tmp_path / name, responses, old), store=store)
+    kept = spark.read.parquet(f"{store}/quarantine.parquet").collect()
+    assert sorted((r["series_id"], r["response_id"]) for r in kept) == [("DGS10", 0), ("DGS10", 1), ("DGS2", 10), ("DGS2", 11)]
+
+
+def test_the_latest_response_counts_for_a_shared_catalog_id(spark, tmp_path):
+    exact = _responses(spark, "2020-01-01", "1", title="Exact")
+    later = (_responses(spark, "2020-01-01", "1", title="Later").withColumn("series_id", F.lit("dgs10"))
+             .withColumn("response_id", F.col("response_id") + 10))
+    folder = _folder(spark, tmp_path / "a", exact.union(later), observations(spark, []))
+    for job in (writes.upsert_series, writes.sync_series):
+        job(spark, folder, store=str(tmp_path / job.__name__))
+        assert [r["title"] for r in spark.read.parquet(f"{tmp_path}/{job.__name__}/series_catalog.parquet").collect()] == ["Later"]
+
+
 def test_run_time_defaults_to_now(spark, tmp_path):
     batch = observations(spark, [("DGS10", "2020-01-01", 1.0)]).drop("created_at")
     n, table = upserts.upsert_counted(spark, str(tmp_path), "macro_observations", batch)
