@@ -1,10 +1,12 @@
 """Mixing a corpus to target domain weights when documents belong to several domains.
 
 A naive Bayes classifier over hashed words, learned from a labelled table,
-gives each document a posterior over the domains.  Least squares with a lower
-bound then find a rate for each document (how often it should appear), so that
-the expected tokens of every domain match its target, or come as near as the
-documents allow.  The fit takes Newton steps on the dual problem, which has one
+gives each document a posterior over the domains.  Least squares with bounds
+then find a rate for each document (how often it should appear), so that the
+expected tokens of every domain match its target, or come as near as the
+documents and the bounds allow; a target out of reach is logged.  The upper
+bound keeps a few short texts, whose posteriors are sharp, from being repeated
+over and over.  The fit takes Newton steps on the dual problem, which has one
 unknown for each domain: its pull on the documents.  Each step is a distributed
 aggregate of a domains x domains matrix; a document's rate follows from its
 posterior and the pulls.
@@ -21,13 +23,19 @@ everything belongs to one domain called ``unknown``.
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.session import reliable_checkpoint
 
+log = logging.getLogger(__name__)
+
 SAMPLE_ROWS = 20_000
+# A document appears this often at most, unless the caller sets another bound.
+MOST_RATE = 5.0
 WORD_BUCKETS = 4_096
 # A posterior weighs the average word as if the text had this many words, so long texts keep soft memberships.
 EVIDENCE_WORDS = 3
@@ -80,30 +88,31 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame) -> tuple[DataFrame,
 
 
 def document_rates(posteriors: DataFrame, domains: list[str], weights: dict[str, float] | None = None,
-                   flatten: float | None = None, least_rate: float = 0.0) -> DataFrame:
+                   flatten: float | None = None, least_rate: float = 0.0,
+                   most_rate: float = float("inf")) -> DataFrame:
     """``posteriors`` with each document's ``rate``, fitted to target weights of the domains.
 
     ``weights`` gives the share of tokens each domain should have (those left
     out: none); without it all shares are equal, or, with ``flatten``, follow
     the present shares to that power.  The total stays that of the corpus,
     or grows as far as ``least_rate`` needs: a least rate of 1 only repeats
-    documents and drops none.
+    documents and drops none.  No rate is above ``most_rate``, which is 1 at least.
     """
     n_domains = len(domains)
 
-    least = F.lit(float(least_rate))
+    least, most = F.lit(float(least_rate)), F.lit(float(most_rate))
 
     def unbounded(pull: np.ndarray) -> Column:
         return F.lit(1.0) - sum((F.col("posterior")[i] * F.lit(float(x)) for i, x in enumerate(pull)), F.lit(0.0))
 
     def rate(pull: np.ndarray) -> Column:
-        return F.greatest(least, unbounded(pull))
+        return F.least(most, F.greatest(least, unbounded(pull)))
 
     def measure(pull: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
         """Domain shares under these rates, how they answer to ``pull``, and the dual's part that depends on documents."""
         rated = posteriors.select("n_tokens", "posterior", unbounded(pull).alias("free"), rate(pull).alias("rate"))
         part = F.col("n_tokens") * F.col("p")
-        moves = F.when(F.col("free") > least, part).otherwise(F.lit(0.0))
+        moves = F.when((F.col("free") > least) & (F.col("free") < most), part).otherwise(F.lit(0.0))
         rows = rated.select("*", F.posexplode("posterior").alias("i", "p")).groupBy("i").agg(
             F.sum(part).alias("all"), F.sum(part * F.col("rate")).alias("share"),
             F.sum(part * F.col("rate") * (F.col("free") - F.col("rate") / 2)).alias("dual"),
@@ -146,18 +155,21 @@ def document_rates(posteriors: DataFrame, domains: list[str], weights: dict[str,
         if size < SHORTEST_STEP:
             break
         pull, value = tried, lower
+    missed = {d: (round(float(s), 4), round(float(t), 4)) for d, s, t in zip(domains, share, target, strict=True) if abs(s - t) > TOLERANCE}
+    if missed:
+        log.warning("domains that cannot reach their target, with the share reached and the target: %s", missed)
     return posteriors.withColumn("rate", rate(pull))
 
 
 def mix_documents(docs: DataFrame, labelled: DataFrame, weights: dict[str, float] | None = None,
-                  flatten: float | None = None, least_rate: float = 0.0) -> DataFrame:
+                  flatten: float | None = None, least_rate: float = 0.0, most_rate: float = MOST_RATE) -> DataFrame:
     """(doc_id, n_tokens, domain, posterior, rate, copies) of each document.
 
     ``copies`` is the rate rounded up or down, by a hash of the id, so that
     it equals the rate on average.
     """
     posteriors, domains = domain_posteriors(docs, labelled)
-    rated = document_rates(reliable_checkpoint(posteriors, "posteriors"), domains, weights, flatten, least_rate)
+    rated = document_rates(reliable_checkpoint(posteriors, "posteriors"), domains, weights, flatten, least_rate, most_rate)
     names = F.array(*[F.lit(d) for d in domains])
     luck = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 20)) / F.lit(float(1 << 20))
     return rated.select(

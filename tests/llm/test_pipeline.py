@@ -3,6 +3,7 @@ import os
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from panelcast.llm import soft_mixing
 from tests.conftest import tables_dir
 from tests.llm.frames import no_documents, odd_documents
 
@@ -16,6 +17,7 @@ def test_stages_take_effect(spark):
     assert 0.6 * docs.count() < len(kept) < docs.count()
     assert len(kept & poor) <= 0.2 * len(poor)
     assert tokens.where("n_tokens != size(ids)").count() == 0
+    assert tokens.groupBy("doc_id").count().agg(F.max("count")).first()[0] <= soft_mixing.MOST_RATE
 
 
 def test_each_stage_takes_odd_documents(spark):

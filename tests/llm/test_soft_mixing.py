@@ -26,12 +26,12 @@ def test_expected_tokens_meet_the_targets(spark, weights):
     assert mixed.where("rate < 0 or abs(copies - rate) >= 1").count() == 0
 
 
-def fitted(spark, sizes, own, weights):
+def fitted(spark, sizes, own, weights, **bounds):
     """Posteriors, rates and resulting shares of domains with so many documents, each mostly about its own domain."""
     n = len(sizes)
     rows = [(100, [own if i == d else (1 - own) / (n - 1) for i in range(n)]) for d, size in enumerate(sizes) for _ in range(size)]
     posteriors = spark.createDataFrame(rows, "n_tokens long, posterior array<double>")
-    found = sm.document_rates(posteriors, [f"d{i}" for i in range(n)], weights).collect()
+    found = sm.document_rates(posteriors, [f"d{i}" for i in range(n)], weights, **bounds).collect()
     p, rate = np.array([r["posterior"] for r in found]), np.array([r["rate"] for r in found])
     return p, rate, rate @ p / len(rate)
 
@@ -47,6 +47,27 @@ def test_targets_out_of_reach_are_met_as_nearly_as_possible(spark):
     assert np.abs(slope[rate > 0]).max() < 1e-3 and slope.min() > -1e-3  # no rate can change for the better
 
 
+def plain_fit(p, target, least, most):
+    """The same bounded least squares over all rates at once, by many projected gradient steps."""
+    weight, rate = 1 / p.mean(axis=0), np.ones(len(p))
+    step = 1 / np.linalg.norm(p * np.sqrt(weight / len(p)), 2) ** 2
+    momentum, last = rate, 1.0
+    for _ in range(20_000):
+        new = np.clip(momentum - step * (p @ (weight * (momentum @ p / len(p) - target))), least, most)
+        speed = (1 + (1 + 4 * last ** 2) ** 0.5) / 2
+        momentum, rate, last = new + (last - 1) / speed * (new - rate), new, speed
+    return rate @ p / len(p)
+
+
+@pytest.mark.parametrize("sizes, most", [([90, 10], 5.0), ([90, 10], 2.0), ([70, 20, 10], 1.5), ([50, 50], 1.0)])
+def test_no_document_exceeds_the_highest_rate(spark, caplog, sizes, most):
+    p, rate, shares = fitted(spark, sizes, 0.9, None, most_rate=most)
+    assert rate.max() <= most
+    target = np.full(len(sizes), 1 / len(sizes))
+    assert np.abs(shares - plain_fit(p, target, 0, most)).max() < 2 * sm.TOLERANCE
+    assert ("cannot reach" in caplog.text) == (np.abs(shares - target).max() > sm.TOLERANCE)
+
+
 def test_a_least_rate_of_one_drops_nothing(spark):
     mixed = sm.mix_documents(*corpus(spark), flatten=0.5, least_rate=1.0)
     rates = {r["domain"]: r["r"] for r in mixed.groupBy("domain").agg(F.avg("rate").alias("r")).collect()}
