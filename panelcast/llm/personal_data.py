@@ -57,7 +57,8 @@ _CUES = {
 _GAP = re.compile(r"(?:[ -]?(?:numbers?|num|nummer|no|nr|numéro|numero|número|n[°º])\b\.?|[ ]?n[°º])?"
                   r"(?: (?:is|ist|lautet|est|es))?[ \t:#=.-]{0,3}", re.IGNORECASE)
 _NUMBERS = {
-    "account": re.compile(r"[0-9](?:[ -]?[0-9]){5,19}(?![0-9A-Za-z])"),
+    # In one piece, or in several short groups: what follows a long one after a space is another number.
+    "account": re.compile(r"(?:[0-9](?:-?[0-9]){5,19}|[0-9]{2,5}(?: [0-9]{2,5}){1,6})(?!-?[0-9A-Za-z])"),
     "routing": re.compile(r"[0-9](?:[ -]?[0-9]){5,8}(?![0-9A-Za-z])"),
     "social": re.compile(r"(?:[0-9]{2} ?[0-9]{6} ?[A-Z] ?[0-9]{3}|[0-9](?:[ -]?[0-9AB]){8,14})(?![0-9A-Za-z])"),
     "passport": re.compile(r"(?=(?:[A-Z]*[0-9]){4})[A-Z0-9]{8,9}(?![0-9A-Za-z])"),
@@ -136,7 +137,13 @@ def _cued_number(text: str, kind: str, at: int) -> tuple[int, int] | None:
     start = _GAP.match(text, at).end()
     if not (m := _NUMBERS[kind].match(text, start)):
         return None
-    return m.span() if kind not in _VALID or _VALID[kind](re.sub("[ -]", "", m[0])) else None
+    if kind not in _VALID:
+        return m.span()
+    # Other digits may follow the number, so shorter ones are tried as well.
+    for stop in range(m.end(), start, -1):
+        if text[stop - 1].isalnum() and not text[stop:stop + 1].isalnum() and _VALID[kind](re.sub("[ -]", "", text[start:stop])):
+            return start, stop
+    return None
 
 
 def find_spans(text: str) -> list[tuple[str, int, int]]:
@@ -175,7 +182,7 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
                 found["iban"].append((m.start(1), stop))
         elif last < length or not text[last - length].isalnum():
             span = _cued_number(text, anchor, last + 1)
-            if span and span not in found[anchor]:
+            if span and (not found[anchor] or span[0] >= found[anchor][-1][1]):
                 found[anchor].append(span)
     return [(kind, *span) for kind in KINDS for span in found[kind]]
 

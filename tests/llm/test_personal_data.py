@@ -61,6 +61,12 @@ def test_numbers_after_their_cues_are_masked():
         "Passport No: 123456789": "Passport No: <PASSPORT>",
         "Reisepassnummer C01X00T47": "Reisepassnummer <PASSPORT>",
         "pasaporte número AAA123456": "pasaporte número <PASSPORT>",
+        "SSN: 219-09-9999 12 Main Street": "SSN: <SOCIAL> 12 Main Street",
+        "social security number SSN 219-09-9999": "social security number SSN <SOCIAL>",
+        "account number 12345678 2024-01-01": "account number <ACCOUNT> 2024-01-01",
+        "account number 1234 5678 9012 due": "account number <ACCOUNT> due",
+        "account number 1234 5678 2024-01-01": "account number <ACCOUNT> 2024-01-01",
+        "routing 021000021 55 items": "routing <ROUTING> 55 items",
     }.items():
         assert pd.mask(text) == masked
     for text in ["Routing number 021000022", "SSN: 000-12-3456", "on account of 12345678 people", "lessn 219-09-9999",
@@ -68,6 +74,11 @@ def test_numbers_after_their_cues_are_masked():
         assert pd.mask(text) == text
 
 
+def test_very_many_numbers():
+    text = "SSN 219-09-9999, " * 100_000  # made up; a search through all earlier ones would take minutes
+    assert len(pd.find_spans(text)) == 100_000
+
+
 def test_odd_documents(spark):
     docs = odd_documents(spark, "found", "spans")
     rows = docs.select("doc_id", "text", pd.personal_spans(spark, F.col("text")).alias("s"), pd.masked_text(spark, F.col("text")).alias("m")).collect()
