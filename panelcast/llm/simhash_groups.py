@@ -201,7 +201,9 @@ def components(links: DataFrame) -> DataFrame:
     """
     def stars(edges: DataFrame, larger: bool) -> DataFrame:
         pairs = edges.union(edges.select("b", "a")) if larger else edges
-        lowest = pairs.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        # Written before the join, so that a node with very many neighbours can be split over tasks there.
+        lowest = reliable_checkpoint(
+            pairs.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")), "lowest")
         hooked = pairs.join(lowest, "a")
         if larger:
             out = hooked.where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
@@ -230,8 +232,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                     simhash_column(docs.sparkSession, F.col("text")).alias("fp")), "simhash")
     distinct = printed.where("doc_id is not null").groupBy("fp").agg(F.min("doc_id").alias("doc"))
-    grouped = (distinct.join(components(near_links(distinct)), F.col("doc") == F.col("node"), "left")
-               .select(F.col("fp").alias("print"), F.coalesce("component", "doc").alias("component")))
+    # Written before the join, so that a fingerprint with very many documents can be split over tasks there.
+    grouped = reliable_checkpoint(
+        distinct.join(components(near_links(distinct)), F.col("doc") == F.col("node"), "left")
+        .select(F.col("fp").alias("print"), F.coalesce("component", "doc").alias("component")), "fingerprint-groups")
     return (printed.join(grouped, F.col("fp") == F.col("print"), "left")
             .select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
                     F.when(F.col("doc_id").isNotNull(), F.col("component")).alias("component_id")))
