@@ -73,6 +73,16 @@ PAYLOADS = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+# The history of revisions: one row for each value an observation has had.
+VINTAGES = T.StructType([
+    T.StructField("panel", T.StringType()),
+    T.StructField("series_id", T.StringType()),
+    T.StructField("date", T.DateType()),
+    T.StructField("value", T.DoubleType()),
+    T.StructField("valid_from", T.TimestampType()),
+    T.StructField("valid_to", T.TimestampType()),
+])
+
 STATEMENT_STATS = T.StructType([
     T.StructField("userid", T.LongType()),
     T.StructField("dbid", T.LongType()),
@@ -113,6 +123,7 @@ TABLE_SCHEMAS = {
     "series_catalog": CATALOG,
     "feature_store": FEATURES,
     "api_payloads": PAYLOADS,
+    "observation_vintages": VINTAGES,
     "statement_stats": STATEMENT_STATS,
     "db_roles": ROLES,
     "db_list": DATABASES,

@@ -103,6 +103,7 @@ def validate_checked(requested: DataFrame, checked: DataFrame) -> DataFrame:
         F.col("bad_json").alias("meta_bad_json"), "item")
     obs = checked.where(F.col("endpoint") == OBSERVATIONS).select(
         "panel", "series_id", F.col("response_id").alias("obs_response_id"),
+        F.col("fetched_at").alias("obs_fetched_at"),
         F.col("bad_json").alias("obs_bad_json"), "observations", "bad_date", "duplicate_date")
     joined = requested.join(meta, ["panel", "series_id"], "left").join(obs, ["panel", "series_id"], "left")
     reason = (
@@ -165,10 +166,11 @@ def parse_series_metadata(payloads: DataFrame, extra: list[str] | None = None) -
     return metadata_rows(checked.where(~F.col("bad_json")), extra)
 
 
-def observation_rows(checked_obs: DataFrame) -> DataFrame:
+def observation_rows(checked_obs: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Typed (panel, series_id, date, value) rows from decoded observation arrays."""
-    return checked_obs.select("panel", "series_id", F.inline("observations")).select(
-        "panel", "series_id", strict_date(F.col("date")).alias("date"),
+    more = extra or []
+    return checked_obs.select("panel", "series_id", *more, F.inline("observations")).select(
+        "panel", "series_id", *more, strict_date(F.col("date")).alias("date"),
         plain_number(F.col("value")).alias("value"))
 
 

@@ -19,6 +19,7 @@ from panelcast.sources.tables import read_table, scan_observations
 # Columns hashed into a table's bucket, and the default bucket count.
 BUCKET_KEYS = {
     "macro_observations": ["panel", "series_id"],
+    "observation_vintages": ["panel", "series_id"],
     "series_catalog": ["panel", "series_id"],
     "feature_store": ["panel"],
     "monthly_features": ["panel"],
@@ -32,7 +33,7 @@ BUCKET_KEYS = {
 }
 DEFAULT_BUCKETS = 64
 # Tables that also divide rows by the date in a key column, with their default bucket count.
-DATED = {"macro_observations": ("date", 8), "base_observations": ("date", 8)}
+DATED = {"macro_observations": ("date", 8), "base_observations": ("date", 8), "observation_vintages": ("date", 8)}
 # Dates before this year are divided by decade, as they hardly change any more, later ones by year.
 SINGLE_YEARS_FROM = 2020
 # Rows of a bucket, over all years, that a new table of known size aims at, and its most buckets.
