@@ -21,8 +21,10 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,14 @@ from panelcast.session import reliable_checkpoint, ship_library
 
 # Most id pairs broadcast, at some 24 bytes each.
 FREQUENT_PAIRS = 1 << 19
+# Words whose ids a worker remembers before it starts afresh.
+KNOWN_WORDS = 300_000
+# The split pattern of byte-level vocabularies, for characters up to U+024F: contractions, then
+# letters, numbers and other signs with an optional space before them, then blanks.
+_OTHER_SCRIPT = re.compile("[^\\0-\u024F]")
+_LETTER, _NUMBER, _BLANK = "A-Za-zªµºÀ-ÖØ-öø-\u024F", "0-9²³¹¼-¾", r"\t-\r \x85\xa0"
+_LATIN_WORD = re.compile(rf"'(?:[stmd]|re|ve|ll)| ?[{_LETTER}]+| ?[{_NUMBER}]+| ?[^{_BLANK}{_LETTER}{_NUMBER}]+"
+                         rf"|[{_BLANK}]+(?![^{_BLANK}])|[{_BLANK}]+")
 CODED = ("row_key long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
          "link_a array<int>, link_b array<int>, times array<int>")
 
@@ -67,16 +77,29 @@ def byte_level_alphabet() -> dict[str, int]:
 def byte_level_side(definition: str) -> Side:
     """A byte-level BPE from the text of its JSON file, which encodes a text with a space before it.
 
-    Special tokens count as plain text.
+    Special tokens count as plain text.  Most of the tokenizer's time goes into
+    splitting, so texts in Latin script are split here, by the same rule, and
+    the ids of recurring words are remembered.
     """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
-    alphabet = byte_level_alphabet()
+    alphabet, model, known = byte_level_alphabet(), tokenizer.model, {}
+    letter_of = {b: c for c, b in alphabet.items()}
     names = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
-    return Side(lambda text: tokenizer.encode_batch_fast([" " + text], add_special_tokens=False)[0].ids,
-                [bytes(alphabet.get(c, 0x20) for c in name) for name in names], "|")
+
+    def encode(text: str) -> list[int]:
+        if _OTHER_SCRIPT.search(text):
+            return tokenizer.encode_batch_fast([" " + text], add_special_tokens=False)[0].ids
+        words = _LATIN_WORD.findall(" " + text)
+        if len(known) > KNOWN_WORDS:
+            known.clear()
+        for word in set(words).difference(known):
+            known[word] = [t.id for t in model.tokenize(word.encode().decode("latin-1").translate(letter_of))]
+        return list(chain.from_iterable([known[word] for word in words]))
+
+    return Side(encode, [bytes(alphabet.get(c, 0x20) for c in name) for name in names], "|")
 
 
 def piece_side(model: bytes) -> Side:

@@ -40,6 +40,17 @@ def sides():
         return ta.byte_level_side(a.read()), ta.piece_side(b.read())
 
 
+def test_latin_texts_are_encoded_as_the_tokenizer_does(sides):
+    from tokenizers import Tokenizer
+
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], FILES[0]))
+    whole.encode_special_tokens = True
+    rng = random.Random(2)
+    signs = [*map(chr, range(0x250)), *" \n\t's't're'" * 20, "word", "<|endoftext|>", "'ll", "12"]
+    for text in ["".join(rng.choices(signs, k=rng.randint(1, 40))) for _ in range(3_000)]:
+        assert sides[0].encode(text) == whole.encode(" " + text, add_special_tokens=False).ids
+
+
 def plain_links(text, left, right):
     """The linked id pairs of a text, by comparing all byte ranges."""
     def ranges(side):
