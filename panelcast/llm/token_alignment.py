@@ -96,7 +96,8 @@ def byte_level_side(definition: str) -> Side:
         if len(known) > KNOWN_WORDS:
             known.clear()
         for word in set(words).difference(known):
-            known[word] = [t.id for t in model.tokenize(word.encode().decode("latin-1").translate(letter_of))]
+            # Tuples, as the garbage collector would walk through as many lists again and again.
+            known[word] = tuple([t.id for t in model.tokenize(word.encode().decode("latin-1").translate(letter_of))])
         return list(chain.from_iterable([known[word] for word in words]))
 
     return Side(encode, [bytes(alphabet.get(c, 0x20) for c in name) for name in names], "|")
