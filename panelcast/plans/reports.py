@@ -66,3 +66,11 @@ def usage_monitoring(spark: SparkSession, tables_dir: str, database: str = schem
     summary = usage.usage_summary(spark.table(usage_view))
     summary.createOrReplaceTempView(summary_view)
     return spark.table(summary_view)
+
+
+def table_usage(spark: SparkSession, tables_dir: str, database: str = schemas.RESEARCH_DATABASE,
+                names: list[str] | None = None) -> DataFrame:
+    """Which stored tables and research views each user reads and writes."""
+    wh = Warehouse(tables_dir)
+    return usage.table_usage(wh.read(spark, "statement_stats"), wh.read(spark, "db_roles"),
+                             wh.read(spark, "db_list"), database, names)

@@ -31,3 +31,28 @@ def test_query_sample_counts_characters(spark):
     per = usage.query_usage(stats, spark.createDataFrame([(7, "a")], schemas.ROLES),
                             spark.createDataFrame([(1, "macro_research")], schemas.DATABASES))
     assert per.collect()[0]["query_sample"] == "é" * 500
+
+
+def test_tables_that_statements_touch(spark):
+    texts = [
+        "SELECT * FROM research.Feature_Store f JOIN feature_store USING (month)",
+        "insert into /* not series_catalog */ public.feature_store select 1",
+        "select 'feature_store', 'it''s feature_store', E'a\\' feature_store', $$feature_store$$, $t$ feature_store $t$",
+        "-- feature_store\nselect $1, $2 /* /* nested */ feature_store **/",
+        "select feature_store_old, my_feature_store, feature_store$1, éfeature_store",
+        'update "Research" . "series_catalog" set title = (select max(x) from monthly_long)',
+        "truncate series_catalog", "TRUNCATE\n TABLE series_catalog", "select 1 for update of series_catalog",
+        "select title from series_catalog where note = 'cut off, monthly_wide",
+        "select 1 /" + "*" * 9000 + "/ from monthly_wide where x in (" + "'a''b', " * 3000 + "$1)",
+    ]
+    stats = spark.createDataFrame([(7, 1, True, i, text, 10 ** i, 1.005, 1.0, 1, 0, 0, 0)
+                                   for i, text in enumerate(texts)], schemas.STATEMENT_STATS)
+    roles = spark.createDataFrame([(7, "analyst")], schemas.ROLES)
+    dbs = spark.createDataFrame([(1, "macro_research")], schemas.DATABASES)
+    got = {r["table_name"]: tuple(r)[2:] for r in usage.table_usage(stats, roles, dbs).collect()}
+    assert got == {
+        "feature_store": (2, 11, 10, Decimal("2.02")),
+        "series_catalog": (5, 1_111_100_000, 11_100_000, Decimal("5.05")),
+        "monthly_long": (1, 100_000, 0, Decimal("1.01")),
+        "monthly_wide": (1, 10 ** 10, 0, Decimal("1.01")),
+    }
