@@ -102,7 +102,8 @@ def _watch(slack_days: int):
         state.update((np.array(known.days, dtype="<i4").tobytes(), gap, reported))
         if gap is not None and not reported:
             state.setTimeoutTimestamp(due_ms(known.days[-1], gap))
-        yield pd.DataFrame(silences, columns=["panel", "series_id", "last_date", "usual_gap", "due_at"])
+        if silences:
+            yield pd.DataFrame(silences, columns=["panel", "series_id", "last_date", "usual_gap", "due_at"])
 
     return watch
 
