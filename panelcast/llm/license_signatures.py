@@ -9,6 +9,12 @@ from __future__ import annotations
 
 _LATER = r"(?: only| or later| or any later version)?"
 
+
+def _versions(name: str, keyword: str, before: str, versions: list[str]) -> list[tuple[str, str, str]]:
+    """A signature for each version of a licence, with the version in its label."""
+    return [(f"{name}-{version}", keyword, before + version.replace(".", " ")) for version in versions]
+
+
 # Names clear enough to stand alone: label, keyword, signature.
 SHORT_NAMES = [
     ("agpl-3.0", "agpl", rf"(?:gnu )?agpl ?v?(?:ersion )?3(?: 0)?{_LATER}"),
@@ -56,12 +62,15 @@ SHORT_NAMES = [
     ("elastic-2.0", "elastic", r"elastic license(?: version| v)? ?2(?: 0)?|elastic 2 0"),
     ("ms-pl", "microsoft public", r"microsoft public license(?: ms pl)?"),
     ("ms-rl", "microsoft reciprocal", r"microsoft reciprocal license(?: ms rl)?"),
-    ("afl-3.0", "academic free", r"academic free license(?:(?: version| v)? ?[1-3] [0-2])?"),
-    ("osl-3.0", "open software", r"open software license(?:(?: version| v)? ?[1-3] [0-2])?"),
+    *_versions("afl", "academic free", r"academic free license(?: version| v)? ?", ["1.1", "1.2", "2.0", "2.1", "3.0"]),
+    ("afl", "academic free", r"academic free license"),
+    *_versions("osl", "open software", r"open software license(?: version| v)? ?", ["1.0", "1.1", "2.0", "2.1", "3.0"]),
+    ("osl", "open software", r"open software license"),
     ("artistic-2.0", "artistic", r"artistic 2 0"),
     ("psf-2.0", "python software", r"python software foundation license(?:(?: version| v)? ?2(?: 0)?)?"),
     ("postgresql", "postgresql licen", r"postgresql licen[cs]e"),
-    ("php-3.01", "php license", r"php license(?:(?: version| v)? ?3 0?[01])?"),
+    *_versions("php", "php license", r"php license(?: version| v)? ?", ["3.0", "3.01"]),
+    ("php", "php license", r"php license"),
     ("openssl", "openssl license", r"openssl license"),
     ("vim", "vim license", r"vim license"),
     ("ncsa", "ncsa", r"(?:university of illinois )?ncsa open source license"),
@@ -91,7 +100,8 @@ _SPDX = r"spdx licen[cs]e identifier "
 
 # Names that are also everyday words or products, with what must come before them: label, keyword, signature, confidence.
 NAMES_IN_CONTEXT = [
-    ("mit", "identifier mit", rf"{_SPDX}mit(?: 0)?", 1.0),
+    ("mit-0", "identifier mit", rf"{_SPDX}mit 0", 1.0),
+    ("mit", "identifier mit", rf"{_SPDX}mit", 1.0),
     ("mit", "under mit", rf"{_UNDER}mit", 0.9),
     ("mit", "under the mit", rf"{_UNDER}the mit", 0.9),
     ("mit", "terms of the mit", rf"{_UNDER}(?:the )?terms of the mit", 0.9),
@@ -107,13 +117,13 @@ NAMES_IN_CONTEXT = [
     ("isc", "isc", rf"(?:{_SPDX}|{_UNDER}(?:the )?|{_OTHER}(?:or|and) )isc", 0.9),
     ("zlib", "zlib", rf"(?:{_SPDX}|{_UNDER}(?:the )?|{_OTHER}(?:or|and) )zlib", 0.9),
     ("artistic-1.0", "identifier artistic", rf"{_SPDX}artistic 1 0(?: perl| cl8)?", 1.0),
-    ("python-2.0", "identifier python", rf"{_SPDX}python 2 0(?: 1)?", 1.0),
+    *[(*rule, 1.0) for rule in _versions("python", "identifier python", f"{_SPDX}python ", ["2.0", "2.0.1"])],
     ("psf-2.0", "identifier psf", rf"{_SPDX}psf 2 0", 1.0),
     ("postgresql", "identifier postgresql", rf"{_SPDX}postgresql", 1.0),
     ("ruby", "identifier ruby", rf"{_SPDX}ruby", 1.0),
     ("curl", "identifier curl", rf"{_SPDX}curl", 1.0),
     ("openssl", "identifier openssl", rf"{_SPDX}openssl", 1.0),
-    ("php-3.01", "identifier php", rf"{_SPDX}php 3 0?[01]", 1.0),
+    *[(*rule, 1.0) for rule in _versions("php", "identifier php", f"{_SPDX}php ", ["3.0", "3.01"])],
     ("vim", "identifier vim", rf"{_SPDX}vim", 1.0),
     ("x11", "identifier x11", rf"{_SPDX}x11", 1.0),
     ("ncsa", "identifier ncsa", rf"{_SPDX}ncsa", 1.0),
@@ -121,8 +131,8 @@ NAMES_IN_CONTEXT = [
     ("hpnd", "identifier hpnd", rf"{_SPDX}hpnd", 1.0),
     ("ms-pl", "identifier ms", rf"{_SPDX}ms pl", 1.0),
     ("ms-rl", "identifier ms", rf"{_SPDX}ms rl", 1.0),
-    ("afl-3.0", "identifier afl", rf"{_SPDX}afl [1-3] [0-2]", 1.0),
-    ("osl-3.0", "identifier osl", rf"{_SPDX}osl [1-3] [0-2]", 1.0),
+    *[(*rule, 1.0) for rule in _versions("afl", "identifier afl", f"{_SPDX}afl ", ["1.1", "1.2", "2.0", "2.1", "3.0"])],
+    *[(*rule, 1.0) for rule in _versions("osl", "identifier osl", f"{_SPDX}osl ", ["1.0", "1.1", "2.0", "2.1", "3.0"])],
     ("upl-1.0", "identifier upl", rf"{_SPDX}upl 1 0", 1.0),
     ("unicode", "identifier unicode", rf"{_SPDX}unicode (?:dfs 201[56]|3 0|tou)", 1.0),
     ("blueoak-1.0.0", "identifier blueoak", rf"{_SPDX}blueoak 1 0 0", 1.0),
@@ -182,7 +192,7 @@ SENTENCES = [
     ("psf-2.0", "this license agreement is between", r"this license agreement is between the python software foundation"),
     ("ncsa", "permission is hereby granted", r"permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal with the software"),
     ("openssl", "this product includes software", r"this product includes software developed by the openssl project"),
-    ("php-3.01", "this product includes php", r"this product includes php software"),
+    ("php", "this product includes php", r"this product includes php software"),
     ("cc0", "the person who associated", r"the person who associated a work with this deed has dedicated the work to the public domain"),
     ("cc-by", "this work is licensed under", r"this work is licensed under (?:a|the) creative commons attribution(?: [1-4] [05])?(?: international| unported| generic)?(?: public)? license"),
     ("cc-by-sa", "this work is licensed under", r"this work is licensed under (?:a|the) creative commons attribution share ?alike(?: [1-4] [05])?(?: international| unported| generic)?(?: public)? license"),

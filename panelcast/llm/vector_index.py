@@ -12,7 +12,8 @@ them, so neither a crowded cell nor many queries fill a task.
 
 Defined cases: vectors that are null, all zero, of another length than most,
 or hold a null or non-finite component take no part.  Equal scores are
-ordered by the smaller id.  Rows repeating an id count once per row.
+ordered by the smaller id.  Rows repeating an id are neighbours of their own,
+but one query, with the smallest of their vectors.
 """
 
 from __future__ import annotations
@@ -136,7 +137,8 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     parts = F.element_at(F.array(*[F.lit(int(n)) for n in chunks]), F.col("a") + 1)
     entries = coded.select("a", F.pmod(F.xxhash64("vec_id"), parts).cast("int").alias("part"), F.lit(0).alias("kind"),
                            "vec_id", "v", "b", F.lit(None).cast("array<boolean>").alias("seen"))
-    asked = (queries.select("vec_id", "v", F.explode(visits("v")).alias("to"))
+    single = queries.groupBy("vec_id").agg(F.min("v").alias("v"))
+    asked = (single.select("vec_id", "v", F.explode(visits("v")).alias("to"))
              .select(F.col("to.a").alias("a"), "vec_id", "v", F.col("to.b").alias("seen"))
              .select("a", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), F.lit(1).alias("kind"),
                      "vec_id", "v", F.lit(None).cast("int").alias("b"), "seen"))

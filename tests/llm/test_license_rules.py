@@ -25,6 +25,14 @@ NOTICES = {
     "SPDX-License-Identifier: (GPL-2.0-only OR BSD-2-Clause)": {"gpl-2.0", "bsd-2-clause"},
     'license = "MIT/Apache-2.0"': {"mit", "apache-2.0"},
     "This plugin is GPLv3.": {"gpl-3.0"},
+    "SPDX-License-Identifier: AFL-2.1": {"afl-2.1"},
+    "SPDX-License-Identifier: OSL-1.0": {"osl-1.0"},
+    "SPDX-License-Identifier: PHP-3.0": {"php-3.0"},
+    "SPDX-License-Identifier: PHP-3.01": {"php-3.01"},
+    "SPDX-License-Identifier: MIT-0": {"mit-0"},
+    "SPDX-License-Identifier: Python-2.0.1": {"python-2.0.1"},
+    "Licensed under the Academic Free License version 2.1": {"afl-2.1"},
+    "under the Open Software License, as amended": {"osl"},
     "The code is licensed under MIT.": {"mit"},
     "Released under the GPL v2 or later": {"gpl-2.0"},
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "

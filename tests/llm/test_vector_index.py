@@ -36,3 +36,9 @@ def test_unusable_vectors_take_no_part(spark):
             (6, [float("inf"), 1.0], ""), (7, [1.0], ""), (8, [], ""), (None, [1.0, 1.0], "")]
     assert {(r["query_id"], r["vec_id"]) for r in neighbours(spark, rows)} == {(0, 1), (1, 0)}
     assert neighbours(spark, [(0, [1.0, 2.0], "")]) == [] and neighbours(spark, []) == []
+
+
+def test_a_repeated_query_is_answered_once(spark):
+    rows = [(i, [1.0, float(i)], "") for i in range(1, 30)]
+    found = neighbours(spark, [*rows, (10, [1.0, 10.0], "")], every=10, k=5)
+    assert [r["vec_id"] for r in sorted(found, key=lambda r: (r["query_id"], r["rank"])) if r["query_id"] == 10] == [29, 28, 27, 26, 25]
