@@ -126,7 +126,7 @@ def test_a_new_month_rewrites_only_its_year_and_a_replay_nothing(spark, tmp_path
     stream_sync.apply_batch(respond(2, [*days, "2021-02-01"]), store, run)
     after = files()
     changed = [f for f in {**before, **after} if before.get(f) != after.get(f)]
-    assert changed and all("-2021" in f for f in changed)
+    assert changed and all("-from2021" in f for f in changed)
     assert stream_sync.synced_table(spark, store, "macro_observations").count() == 5
     stream_sync.apply_batch(respond(2, [*days, "2021-02-01"]), store, run)
     assert files() == after

@@ -56,3 +56,14 @@ def test_tables_that_statements_touch(spark):
         "monthly_long": (1, 100_000, 0, Decimal("1.01")),
         "monthly_wide": (1, 10 ** 10, 0, Decimal("1.01")),
     }
+
+
+def test_users_and_statements_come_by_total_time(spark):
+    times = {1: 5.0, 2: 90.0, 3: 40.0, 4: 70.0}
+    stats = spark.createDataFrame([(i % 3, 1, True, i, f"select {i}", 1, ms, ms, 1, 0, 0, 0) for i, ms in times.items()],
+                                  schemas.STATEMENT_STATS)
+    roles = spark.createDataFrame([(0, "a"), (1, "b"), (2, "c")], schemas.ROLES)
+    per = usage.query_usage(stats, roles, spark.createDataFrame([(1, "macro_research")], schemas.DATABASES))
+    assert [r["query_sample"] for r in per.collect()] == ["select 2", "select 4", "select 3", "select 1"]
+    assert [r["query_sample"] for r in usage.costliest_queries(per).collect()] == ["select 2", "select 4", "select 3", "select 1"]
+    assert [r["username"] for r in usage.usage_summary(per).collect()] == ["c", "b", "a"]
