@@ -91,3 +91,17 @@ def test_nowcasts_and_regimes_over_the_tables(spark, tmp_path, folder):
         assert rounds["value"].diff().min() > -1e-6
     if folder == "sf0.01":
         assert len(months) and records["nowcast_rmse"].mean() < records["carried_rmse"].mean()
+
+
+def test_panels_fitted_together_equal_each_alone():
+    rng = np.random.default_rng(4)
+    alone = [rng.normal(size=(n, 3)) - 2 * (np.arange(n) % 40 < 9)[:, None] for n in (90, 60, 75)]
+    alone[1][20] = np.nan
+    together = np.full((3, 90, 3), np.nan)
+    for at, x in enumerate(alone):
+        together[at, :len(x)] = x
+    chain, chance, history = regimes.fit_chain(together, 20)
+    for at, x in enumerate(alone):
+        own, own_chance, own_history = regimes.fit_chain(x, 20)
+        assert chance[at, :len(x)] == pytest.approx(own_chance) and np.array(history)[:, at] == pytest.approx(np.array(own_history))
+        assert chain.mean[at] == pytest.approx(own.mean) and chain.stay[at] == pytest.approx(own.stay)
