@@ -3,8 +3,8 @@
 A series is split into trend, seasonal pattern and rest.  Each pass smooths
 every calendar month's values over the years, takes out what of that is slow
 movement, and smooths the series without its pattern into the trend.  All
-smoothing is linear in the values with weights that depend only on the
-length, so the weights are made once per length and worker.
+smoothing is linear in the values.  Away from the ends the weights are the
+same everywhere, so the time taken grows with the length of a series.
 
 One group holds one series: a value per month of the calendar at most.
 """
@@ -48,6 +48,27 @@ def local_lines(n: int, span: int, beyond: int = 0) -> np.ndarray:
     return out
 
 
+def fit_lines(x: np.ndarray, span: int) -> np.ndarray:
+    """``local_lines(len(x), span) @ x`` for an odd ``span``, without the weights for every pair of positions."""
+    ends, half = 2 * span, span // 2
+    if len(x) <= ends:
+        return local_lines(len(x), span) @ x
+    weights = local_lines(ends, span)
+    inner = np.convolve(x, weights[half, span - 1::-1], mode="valid")
+    return np.concatenate([weights[:half] @ x[:ends], inner, weights[-half:] @ x[-ends:]])
+
+
+def smooth_months(x: np.ndarray) -> np.ndarray:
+    """Each calendar month's values smoothed over the years, from a year before the first value to one after the last."""
+    n, (years, longer) = len(x), divmod(len(x), PERIOD)
+    table = np.zeros((years + 1, PERIOD))
+    table.flat[:n] = x
+    smooth = np.zeros((years + 3, PERIOD))
+    smooth[:, :longer] = local_lines(years + 1, SEASONAL_SPAN, 1) @ table[:, :longer]
+    smooth[:-1, longer:] = local_lines(years, SEASONAL_SPAN, 1) @ table[:-1, longer:]
+    return smooth.ravel()[:n + 2 * PERIOD]
+
+
 def _moving_average(x: np.ndarray, width: int) -> np.ndarray:
     return np.convolve(x, np.full(width, 1.0 / width), mode="valid")
 
@@ -58,13 +79,10 @@ def decompose(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     level = x.mean()
     x, trend = x - level, np.zeros(n)
     for _ in range(PASSES):
-        rest, cycle = x - trend, np.empty(n + 2 * PERIOD)
-        for m in range(PERIOD):
-            years = rest[m::PERIOD]
-            cycle[m::PERIOD] = local_lines(len(years), SEASONAL_SPAN, 1) @ years
+        cycle = smooth_months(x - trend)
         slow = _moving_average(_moving_average(_moving_average(cycle, PERIOD), PERIOD), 3)
-        seasonal = cycle[PERIOD:-PERIOD] - local_lines(n, LOW_PASS_SPAN) @ slow
-        trend = local_lines(n, TREND_SPAN) @ (x - seasonal)
+        seasonal = cycle[PERIOD:-PERIOD] - fit_lines(slow, LOW_PASS_SPAN)
+        trend = fit_lines(x - seasonal, TREND_SPAN)
     return trend + level, seasonal
 
 

@@ -122,3 +122,19 @@ def test_studies_over_the_tables(spark, folder):
     parts = studies.seasonal_adjustment(spark, tables_dir(folder)).toPandas()
     assert len(parts) and not parts.duplicated(["panel", "series_id", "month"]).any()
     assert parts.notna().all().all() and "USREC" not in set(parts["series_id"])
+
+
+def test_smoothing_takes_no_weights_for_every_pair_of_positions():
+    x = np.random.default_rng(5).normal(size=1100).cumsum()
+    for n, span in ((20, 23), (46, 23), (47, 23), (400, 13), (1100, 23)):
+        assert seasonal.fit_lines(x[:n], span) == pytest.approx(seasonal.local_lines(n, span) @ x[:n], abs=1e-9)
+    for n in (36, 41, 599):
+        smooth = seasonal.smooth_months(x[:n])
+        for m in range(12):
+            years = x[m:n:12]
+            assert smooth[m::12] == pytest.approx(seasonal.local_lines(len(years), 7, 1) @ years, abs=1e-9)
+    seasonal.local_lines.cache_clear()
+    for n in range(1000, 1100):
+        seasonal.decompose(x[:n])
+    # Weights are kept for both spans and the numbers of years, not for each length.
+    assert seasonal.local_lines.cache_info().currsize < 15
