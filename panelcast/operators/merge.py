@@ -43,10 +43,15 @@ def assert_unique(batch: DataFrame, key: list[str], part: "F.Column | None" = No
     return stats["keys"], sorted(stats["parts"])
 
 
+def order_of(columns: list[str], key: list[str], order: list[str]) -> "F.Column":
+    """The order among the rows of a key: by ``order``, then by the other columns so that it never depends on chance."""
+    return prefer_latest(order, [c for c in columns if c not in key and c not in order])
+
+
 def latest_by_key(stored: DataFrame, key: list[str], order: list[str] | "F.Column") -> DataFrame:
     """One stored row per key: the one greatest in ``order`` (copies count once)."""
     rest = [c for c in stored.columns if c not in key]
-    rank = order if not isinstance(order, list) else prefer_latest(order, [c for c in rest if c not in order])
+    rank = order if not isinstance(order, list) else order_of(stored.columns, key, order)
     return (
         stored.groupBy(*key)
         .agg(F.max_by(F.struct(*rest), rank).alias("_r"))

@@ -96,10 +96,11 @@ def repair_store(spark: SparkSession, tables_dir: str, store: str | None = None,
     """
     given, root = Warehouse(tables_dir), store or new_job_dir(spark, "repair")
     reports, catalog = [], None
-    for name, key, latest in (("series_catalog", mg.CATALOG_KEY, mg.latest_catalog),
-                              ("macro_observations", mg.OBSERVATION_KEY, mg.latest_observations),
-                              ("feature_store", mg.FEATURE_KEY, mg.latest_features)):
+    for name, key, order in (("series_catalog", mg.CATALOG_KEY, ["created_at"]),
+                             ("macro_observations", mg.OBSERVATION_KEY, ["created_at"]),
+                             ("feature_store", mg.FEATURE_KEY, ["updated_at", "created_at"])):
         rows = given.read(spark, name)
+        latest = mg.order_of(rows.columns, key, order)
         graded = reliable_checkpoint(grade_rows(name, rows, latest, catalog if name == "macro_observations" else None), name)
         kept = graded.where("outcome = 'kept'").select(*rows.columns)
         write_bucketed(kept, Warehouse(root).path(name), name, key, part=part_of(name, n_buckets))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast import schemas
+from panelcast.operators import merge, repair
 from panelcast.plans import maintenance, reference_sql
 from panelcast.sources.http_fetch import LANDED
 from tests.compare import assert_same_rows
@@ -64,3 +65,11 @@ def test_repair_keeps_the_latest_row_and_counts_copies(spark, tmp_path):
     assert report == {("series_catalog", "kept"): 1, ("macro_observations", "kept"): 1,
                       ("macro_observations", "superseded"): 4, ("macro_observations", "orphan"): 1}
     assert [r["value"] for r in spark.read.parquet(f"{tmp_path}/store/macro_observations.parquet").collect()] == [None]
+
+
+def test_rows_to_repair_travel_once_to_be_counted_and_once_to_be_compared(spark):
+    rows = observations(spark, [("DGS10", "2020-01-01", 1.0), ("DGS10", "2020-01-01", 2.0, T1), ("DGS10", "2020-01-02", None)])
+    graded = repair.grade_rows("macro_observations", rows, merge.order_of(rows.columns, merge.OBSERVATION_KEY, ["created_at"]))
+    assert sorted((r["value"] or 0, r["outcome"]) for r in graded.collect()) == [(0, "kept"), (1.0, "superseded"), (2.0, "kept")]
+    assert graded._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
+    assert graded._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].count("Exchange hashpartitioning") == 2
