@@ -65,6 +65,14 @@ def _unpartitioned_windows(plan: str) -> list[str]:
     return [f for f in firsts if re.search(r" (ASC|DESC) NULLS", f)]
 
 
+def test_carried_series_need_no_shuffle_of_their_own(spark):
+    from panelcast.operators.align import monthly_wide
+
+    obs = spark.createDataFrame([], "panel string, series_id string, date date, value double, created_at timestamp")
+    # One each for the calendar, the monthly values and the pivot, and one to join the first to the last.
+    assert _plan(monthly_wide(obs.union(obs))).count("Exchange hashpartitioning") <= 4
+
+
 def test_unpartitioned_window_check_works(spark):
     from pyspark.sql import Window
     from pyspark.sql import functions as F
