@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.expressions import month_start
-from panelcast.operators.features import FEATURE_INPUTS, macro_features
+from panelcast.operators.align import month_spine, pivot_wide
+from panelcast.operators.features import FEATURE_INPUTS, features_from_wide
+from panelcast.schemas import wide_columns
 
 KEY = ["panel", "series_id", "date"]
 # Length of a date in text, which leads the panel's name where several dates are computed at once.
@@ -26,7 +28,9 @@ def value_history(versions: DataFrame) -> DataFrame:
     Of versions known at the same instant one counts: a value before a NULL,
     then the greater one.  A version equal to the one before it is no change.
     """
-    known = versions.groupBy(*KEY, "known_at").agg(F.max("value").alias("value"))
+    # Both windows use one shuffle and one sort.
+    next_known = F.lead("known_at").over(Window.partitionBy(*KEY).orderBy("known_at", "value"))
+    known = versions.withColumn("_next", next_known).where(F.col("_next").isNull() | ~F.col("_next").eqNullSafe(F.col("known_at")))
     w = Window.partitionBy(*KEY).orderBy("known_at")
     changed = (F.row_number().over(w) == 1) | ~F.col("value").eqNullSafe(F.lag("value").over(w))
     return (known.withColumn("_changed", changed).where("_changed")
@@ -50,35 +54,44 @@ def realtime_features(history: DataFrame, as_of: list[str]) -> DataFrame:
 
     Equal to ``macro_features(known_at(history, day))`` for each day, but all
     days are computed in one pass: every panel is taken once for each day.
-    Features use the last date of a month, so a row is left out first if a
-    later date of its month was known no later; this reduces daily series to
-    about a row a month before they are multiplied by the days.
+    Features use the last date of a month, so a row counts from the instant it
+    was known until it was revised or a later date of its month was known.
+    These spells don't overlap, so a series has one row for each month and day,
+    and the rows of a month are turned into columns where they lie.
     """
-    days = F.array(*[F.lit(day).cast("date") for day in sorted(set(as_of))])
+    dates = [F.lit(day).cast("date") for day in sorted(set(as_of))]
+    days = F.array(*dates).cast("array<date>")
+    panel_then = F.concat(F.col("day").cast("string"), "panel").alias("panel")
 
-    def seen_by(day: "F.Column") -> "F.Column":
-        return F.col("valid_from") <= day.cast("timestamp")
-
-    def panel_then(day: str) -> "F.Column":
-        return F.concat(F.col(day).cast("string"), "panel").alias("panel")
+    def days_before(instant: "F.Column | str") -> "F.Column":
+        instant = F.col(instant) if isinstance(instant, str) else instant
+        return sum(((day.cast("timestamp") < instant).cast("int") for day in dates), F.lit(0))
 
     # The calendar spans all series, by the dates known on each day; a key once known stays known.
-    first_day = F.get(F.filter(days, seen_by), F.lit(0))
+    first_day = F.coalesce(F.lit(None).cast("date"), *[F.when(F.col("valid_from") <= day.cast("timestamp"), day) for day in dates])
     spans = (history.groupBy("panel", first_day.alias("day")).agg(F.min("date").alias("first"), F.max("date").alias("last"))
              .where("day is not null")
              .select("panel", "first", "last", F.explode(F.filter(days, lambda day: day >= F.col("day"))).alias("day")))
-    bounds = spans.groupBy(panel_then("day")).agg(
+    bounds = spans.groupBy("panel", "day").agg(
         month_start(F.min("first")).alias("min_month"), month_start(F.max("last")).alias("max_month"))
+    calendar = month_spine(bounds.select(panel_then, "min_month", "max_month"))
 
-    later = (Window.partitionBy("panel", "series_id", month_start(F.col("date"))).orderBy(F.unix_date("date").desc())
+    later = (Window.partitionBy("panel", "series_id", "month").orderBy(F.unix_date("date").desc())
              .rangeBetween(Window.unboundedPreceding, -1))
-    needed = (history.where(F.col("series_id").isin(FEATURE_INPUTS))
-              .withColumn("_superseded", F.min("valid_from").over(later))
-              .where(F.col("_superseded").isNull() | (F.col("_superseded") > F.col("valid_from"))))
-    known = F.filter(days, lambda day: seen_by(day) & (F.col("valid_to").isNull() | (F.col("valid_to") > day.cast("timestamp"))))
-    observations = needed.withColumn("day", F.explode(known)).select(
-        panel_then("day"), "series_id", "date", "value", F.col("valid_from").alias("created_at"))
-    features = macro_features(observations, bounds)
+    until = F.least("valid_to", F.min("valid_from").over(later))
+    spells = (history.where(F.col("series_id").isin(FEATURE_INPUTS))
+              .select("panel", "series_id", month_start(F.col("date")).alias("month"), "date", "value", "valid_from", "valid_to")
+              .repartition("panel", "month")
+              .withColumns({"skipped": days_before("valid_from"), "ended": F.coalesce(days_before(until), F.lit(len(dates)))})
+              .where("ended > skipped"))
+    shown = F.slice(days, F.col("skipped") + 1, F.col("ended") - F.col("skipped"))
+    values = spells.select("panel", "month", "series_id", "value", F.explode(shown).alias("day"))
+    wide = pivot_wide(values, FEATURE_INPUTS, ["month", "day"]).select(panel_then, "month", *wide_columns(FEATURE_INPUTS))
+
+    # Calendar months without a row are added as empty ones, which needs no join.
+    dense = (wide.unionByName(calendar, allowMissingColumns=True).repartition("panel").groupBy("panel", "month")
+             .agg(*[F.max(c).alias(c) for c in wide_columns(FEATURE_INPUTS)]))
+    features = features_from_wide(dense)
     named = [c for c in features.columns if c not in ("panel", "month")]
     return features.select(F.expr(f"substring(panel, {_DATE_CHARS + 1})").alias("panel"),
                            F.substring("panel", 1, _DATE_CHARS).cast("date").alias("as_of"), "month", *named)

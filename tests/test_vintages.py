@@ -80,6 +80,12 @@ def test_features_of_the_past_equal_those_of_a_replay(spark, seed):
         assert_same_rows(found.where(F.col("as_of") == as_of).toPandas(), plain_features(history, as_of).toPandas())
 
 
+def test_features_of_the_past_sort_and_join_no_rows_for_every_day(spark):
+    found = vt.realtime_features(vt.value_history(spark.createDataFrame(revisions(5, 20), VERSIONS)), ["2024-01-05", "2024-01-20"])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "SortAggregate" not in plan
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_features_of_the_past_over_whole_tables(spark, tmp_path, folder):
     found = vintages.realtime_features(spark, tables_dir(folder), store=str(tmp_path)).cache()
