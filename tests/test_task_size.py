@@ -28,8 +28,8 @@ def tables(spark, tmp_path):
     return str(tmp_path)
 
 
-@pytest.mark.parametrize("query", [views.monthly_wide])
-def test_no_task_sorts_a_whole_input_file(spark, tables, query):
+@pytest.mark.parametrize("query, rows", [(views.monthly_wide, 2), (views.pivot_raw, 4)])
+def test_no_task_sorts_a_whole_input_file(spark, tables, query, rows):
     df = query(spark, tables)
-    assert df.count() == 2
+    assert df.count() == rows
     assert sorts_of_input(df) == []
