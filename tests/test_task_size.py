@@ -2,8 +2,9 @@
 
 import pytest
 
+from panelcast import schemas
 from panelcast.plans import views
-from tests.frames import observations
+from tests.frames import T0, d, observations
 
 ROWS = [(s, f"2020-0{m}-0{d}", float(d)) for s in ("DGS10", "GDPC1", "OTHER") for m in (1, 2) for d in (1, 2)]
 
@@ -25,10 +26,13 @@ def sorts_of_input(df) -> list[str]:
 @pytest.fixture
 def tables(spark, tmp_path):
     observations(spark, ROWS).write.parquet(str(tmp_path / "macro_observations.parquet"))
+    month = ("P", d("2020-01-01"), *[None] * len(schemas.FEATURE_COLUMNS), T0, T0)
+    spark.createDataFrame([month], schemas.FEATURES).write.parquet(str(tmp_path / "feature_store.parquet"))
     return str(tmp_path)
 
 
-@pytest.mark.parametrize("query, rows", [(views.monthly_wide, 2), (views.pivot_raw, 4)])
+@pytest.mark.parametrize("query, rows", [
+    (views.monthly_wide, 2), (views.pivot_raw, 4), (views.student_pivot_preview, 4),])
 def test_no_task_sorts_a_whole_input_file(spark, tables, query, rows):
     df = query(spark, tables)
     assert df.count() == rows
