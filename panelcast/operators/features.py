@@ -91,11 +91,12 @@ def latest_stored(stored: DataFrame) -> DataFrame:
     """Stored feature rows with exact repeats once and, per (panel, month), the latest update.
 
     Rows that tie on both timestamps are resolved by their values (see
-    ``prefer_latest``) so the pick is the same on every run.
+    ``prefer_latest``) so the pick is the same on every run.  They are divided
+    by month before they are sorted for this.
     """
     cols = schemas.FEATURE_COLUMNS + ["created_at", "updated_at"]
     return (
-        stored.groupBy("panel", "month")
+        stored.repartition("panel", "month").groupBy("panel", "month")
         .agg(F.max_by(F.struct(*cols), prefer_latest(["updated_at", "created_at"], schemas.FEATURE_COLUMNS)).alias("r"))
         .select("panel", "month", *[F.col(f"r.{c}").alias(c) for c in cols])
     )

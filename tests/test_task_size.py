@@ -32,7 +32,8 @@ def tables(spark, tmp_path):
 
 
 @pytest.mark.parametrize("query, rows", [
-    (views.monthly_wide, 2), (views.pivot_raw, 4), (views.student_pivot_preview, 4), (views.latest_rows, 2),])
+    (views.monthly_wide, 2), (views.pivot_raw, 4), (views.student_pivot_preview, 4), (views.latest_rows, 2),
+    (views.research_features_view, 2)])
 def test_no_task_sorts_a_whole_input_file(spark, tables, query, rows):
     df = query(spark, tables)
     assert df.count() == rows
