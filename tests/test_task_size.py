@@ -1,9 +1,10 @@
 """What a task sorts is its share of the rows after a shuffle, never a whole input file."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from panelcast import schemas
-from panelcast.plans import views
+from panelcast.plans import views, writes
 from tests.frames import T0, d, observations
 
 ROWS = [(s, f"2020-0{m}-0{d}", float(d)) for s in ("DGS10", "GDPC1", "OTHER") for m in (1, 2) for d in (1, 2)]
@@ -38,3 +39,10 @@ def test_no_task_sorts_a_whole_input_file(spark, tables, query, rows):
     df = query(spark, tables)
     assert df.count() == rows
     assert sorts_of_input(df) == []
+
+
+def test_the_export_sorts_no_whole_input_file(spark, tables, tmp_path, monkeypatch):
+    written, csv = [], DataFrameWriter.csv
+    monkeypatch.setattr(DataFrameWriter, "csv", lambda self, path: written.append(self._df) or csv(self, path))
+    assert writes.export_features_csv(spark, tables, str(tmp_path / "out")).count() == 2
+    assert [sorts_of_input(df) for df in written] == [[]]
