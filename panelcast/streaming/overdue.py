@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,6 +34,7 @@ SLACK_DAYS = 45
 REPORTS = "panel string, series_id string, last_date date, usual_gap int, due_at timestamp"
 # Known dates as 32-bit day numbers, the usual gap at the latest rise, and whether its silence was reported.
 STATE = "days binary, usual_gap int, reported boolean"
+PACKED = "panel string, series_id string, days array<int>, arrived array<bigint>, created_at timestamp"
 DAY_MS = 86_400_000
 
 
@@ -60,13 +62,24 @@ class KnownDates:
         return self.gaps[(len(self.gaps) - 1) // 2] if self.gaps else None
 
 
+def pack_by_series(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per series of a batch: its days, the first arrival of each, and the latest arrival of all."""
+    for batch in batches:
+        days = pa.Table.from_batches([batch]).group_by(["panel", "series_id", "day"], use_threads=False).aggregate(
+            [("arrived", "min"), ("created_at", "max")])
+        packed = days.group_by(["panel", "series_id"], use_threads=False).aggregate(
+            [("day", "list"), ("arrived_min", "list"), ("created_at_max", "max")])
+        yield from packed.select(["panel", "series_id", "day_list", "arrived_min_list", "created_at_max_max"]).rename_columns(
+            ["panel", "series_id", "days", "arrived", "created_at"]).to_batches()
+
+
 def first_arrivals(batches: Iterator[pd.DataFrame]) -> list[tuple[int, list[int]]]:
     """(arrival in microseconds, day numbers) in order of arrival, each day at its first arrival only."""
     first: dict[int, int] = {}
     for rows in batches:
-        earliest = rows.groupby("day")["arrived"].min()
-        for day, arrived in zip(earliest.index.tolist(), earliest.tolist(), strict=True):
-            first[day] = min(arrived, first.get(day, arrived))
+        for days, arrivals in zip(rows["days"], rows["arrived"], strict=True):
+            for day, arrived in zip(days.tolist(), arrivals.tolist(), strict=True):
+                first[day] = min(arrived, first.get(day, arrived))
     together: dict[int, list[int]] = {}
     for day, arrived in first.items():
         together.setdefault(arrived, []).append(day)
@@ -109,11 +122,16 @@ def _watch(slack_days: int):
 
 
 def overdue_series(observations: DataFrame, slack_days: int = SLACK_DAYS) -> DataFrame:
-    """The silences in a stream of observations that arrive in ``created_at`` order."""
+    """The silences in a stream of observations that arrive in ``created_at`` order.
+
+    Rows are packed by series where they are read, so that neither the shuffle
+    nor the state's function handles them one by one.
+    """
     ship_library(observations.sparkSession)
-    rows = observations.withWatermark("created_at", "0 seconds").select(
+    rows = observations.select(
         "panel", "series_id", F.unix_date("date").alias("day"), F.unix_micros("created_at").alias("arrived"), "created_at")
-    return rows.groupBy("panel", "series_id").applyInPandasWithState(
+    packed = rows.mapInArrow(pack_by_series, PACKED).withWatermark("created_at", "0 seconds")
+    return packed.groupBy("panel", "series_id").applyInPandasWithState(
         _watch(slack_days), REPORTS, STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
 

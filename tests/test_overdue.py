@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+import pyarrow as pa
 import pytest
 
 from panelcast import schemas
@@ -61,3 +62,13 @@ def test_silences_equal_a_replay_whatever_the_batches(spark, tmp_path, runs):
         assert len(so_far) == len(set(so_far)) and set(so_far) == replay([r for r in rows if r[4] < hi], slack)
     overdue.start(spark, landing, reports, checkpoint, slack).awaitTermination()
     assert sorted(tuple(r) for r in overdue.reported(spark, reports).collect()) == sorted(expected)
+
+
+def test_the_rows_of_a_series_travel_as_one():
+    names = ["panel", "series_id", "day", "arrived", "created_at"]
+    rows = [("P", "A", 1, 30, 30), ("P", "A", 1, 10, 10), ("P", "B", 5, 20, 20), ("P", "A", 2, 10, 10)]
+    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names)
+    packed = pa.Table.from_batches(overdue.pack_by_series(iter([batch]))).sort_by("series_id").to_pylist()
+    assert packed == [
+        {"panel": "P", "series_id": "A", "days": [1, 2], "arrived": [10, 10], "created_at": 30},
+        {"panel": "P", "series_id": "B", "days": [5], "arrived": [20], "created_at": 20}]
